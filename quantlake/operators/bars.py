@@ -53,3 +53,52 @@ def ohlcv_bars(candles: DataFrame, grain: str, zone: str = NEW_YORK,
                .agg(*[F.max_by(c, "fetched_at").alias(c) for c in _MEASURES]))
     return (current.groupBy("instrument_id", "bucket_start").agg(*bar_aggregates())
             .select(*BAR_COLUMNS))
+
+
+_GRAIN_INTERVAL = {"day": "INTERVAL 1 DAY", "hour": "INTERVAL 1 HOUR"}
+
+
+def refresh_window(stored: DataFrame, candles: DataFrame, grain: str, zone: str = NEW_YORK,
+                   start=None, end=None, now=None):
+    """(start, end) instants of an incremental refresh.
+
+    Start is the explicit value, else the latest stored bucket over the
+    whole table minus one grain, else the earliest 1-minute candle; it is
+    then moved back to the start of its local bucket.  End is the explicit
+    value, else ``now``.  Both come back as scalars so that the candle scan
+    gets literal bounds and Parquet row groups outside them are skipped.
+    """
+    if start is None:
+        row = stored.agg((F.max("bucket_start") - F.expr(_GRAIN_INTERVAL[grain])).alias("s")).first()
+        start = row["s"] if row else None
+    if start is None:
+        start = (candles.where((F.col("frequency_type") == 1) & (F.col("frequency") == 1))
+                 .agg(F.min("candle_time")).first()[0])
+    if end is None:
+        end = now
+    if start is None:
+        return None, end
+    spark = candles.sparkSession
+    bucket = spark.range(1).select(local_bucket_start(F.lit(start).cast("timestamp"), grain, zone)
+                                   .alias("b")).first()["b"]
+    return bucket, end
+
+
+def refresh_bars(stored: DataFrame, candles: DataFrame, grain: str, start, end,
+                 refreshed_at, zone: str = NEW_YORK) -> DataFrame:
+    """Recompute the bars of candles in ``[start, end)`` and replace them in ``stored``.
+
+    Stored bars not recomputed stay unchanged, so a rerun with the same
+    inputs gives the same table.  Candles older than ``start`` are never
+    read, even if they landed late.
+    """
+    if start is None:
+        return stored
+    window = (F.col("candle_time") >= F.lit(start).cast("timestamp"))
+    if end is not None:
+        window = window & (F.col("candle_time") < F.lit(end).cast("timestamp"))
+    fresh = (ohlcv_bars(candles.where(window), grain, zone)
+             .withColumn("refreshed_at", F.lit(refreshed_at).cast("timestamp")))
+    kept = stored.join(fresh.select("instrument_id", "bucket_start"),
+                       ["instrument_id", "bucket_start"], "left_anti")
+    return kept.unionByName(fresh.select(*stored.columns))

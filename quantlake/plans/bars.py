@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quantlake.operators.bars import ohlcv_bars
+from quantlake.functions.time import utc_date
+from quantlake.operators.bars import ohlcv_bars, refresh_bars, refresh_window
+from quantlake.sources import sinks
 from quantlake.plans.common import CURRENT_CANDLES_CTE, bars_sql
 from quantlake.sources.tables import read_table
 
@@ -20,3 +23,36 @@ def ohlcv_daily(spark: SparkSession, root: str) -> DataFrame:
 def ohlcv_hourly(spark: SparkSession, root: str) -> DataFrame:
     """Hourly bars per instrument and New York local hour."""
     return ohlcv_bars(read_table(spark, root, "price_history"), "hour")
+
+
+# Stored bar tables are partitioned by the UTC date of the bucket, so a
+# refresh rewrites only the dates its window touches.
+BAR_PARTITIONS = ["bucket_date"]
+
+
+def write_bar_table(bars: DataFrame, path: str) -> None:
+    """Store bars partitioned by bucket date (replacing any table at ``path``)."""
+    sinks.write_table(bars.withColumn("bucket_date", utc_date("bucket_start")), path, "replace",
+                      BAR_PARTITIONS)
+
+
+def refresh_bar_table(spark: SparkSession, path: str, candles: DataFrame, grain: str,
+                      refreshed_at, end=None, start=None) -> DataFrame:
+    """Refresh a stored bar table in place and return it.
+
+    The window comes from the stored bars (latest bucket minus one grain);
+    bars recomputed from candles in the window replace stored ones, and
+    only the bucket dates the window touches are rewritten.  Rerunning with
+    the same inputs leaves the table unchanged.
+    """
+    stored = spark.read.parquet(path)
+    lo, hi = refresh_window(stored.drop(*BAR_PARTITIONS), candles, grain, start=start, end=end,
+                            now=refreshed_at)
+    if lo is None:
+        return stored.drop(*BAR_PARTITIONS)
+    lo_date = spark.range(1).select(utc_date(F.lit(lo).cast("timestamp"))).first()[0]
+    touched = stored.where(F.col("bucket_date") >= F.lit(lo_date)).drop(*BAR_PARTITIONS)
+    new = refresh_bars(touched, candles, grain, lo, hi, refreshed_at)
+    sinks.rewrite_partitions(spark, new.withColumn("bucket_date", utc_date("bucket_start")),
+                             path, BAR_PARTITIONS)
+    return spark.read.parquet(path).drop(*BAR_PARTITIONS)
