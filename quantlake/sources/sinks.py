@@ -39,6 +39,8 @@ def write_table(df: DataFrame, path: str, mode: str = "append",
         raise ValueError(f"unknown write mode {mode!r}; expected one of {sorted(WRITE_MODES)}")
     if mode == "fail" and path_exists(df.sparkSession, path):
         raise TargetExistsError(f"target {path} exists")
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(WRITE_MODES[mode])
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -50,10 +52,13 @@ def rewrite_partitions(spark: SparkSession, new_rows: DataFrame, path: str,
     """Replace exactly the partitions present in ``new_rows``; others are not touched.
 
     ``new_rows`` may be computed from the table at ``path``; it is staged
-    first so that the overwrite never reads the files it replaces.
+    first so that the overwrite never reads the files it replaces.  The
+    rebalance hint lets adaptive execution write few files per partition
+    while still splitting a skewed one.
     """
     staging = work_path(spark, "staging")
-    new_rows.write.mode("overwrite").partitionBy(*partition_by).parquet(staging)
+    (new_rows.hint("rebalance", *partition_by).write.mode("overwrite")
+     .partitionBy(*partition_by).parquet(staging))
     (spark.read.parquet(staging).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path))
 
