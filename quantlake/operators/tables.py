@@ -157,7 +157,8 @@ def full_reload(store: DataFrame, load: DataFrame, frequency_type: int = 2) -> D
 # ---------------------------------------------------------- surrogate keys
 
 def assign_surrogate_ids(existing: DataFrame, candidates: DataFrame,
-                         keys: tuple[str, str] = ("symbol", "asset_type")) -> DataFrame:
+                         keys: tuple[str, ...] | list[str] = ("symbol", "asset_type"),
+                         id_column: str = "id") -> DataFrame:
     """Existing rows keep their id; new natural keys are numbered above the maximum.
 
     New keys are numbered 1, 2, 3 above the current maximum in byte order
@@ -165,12 +166,15 @@ def assign_surrogate_ids(existing: DataFrame, candidates: DataFrame,
     because it only ever sees the new keys of one load, never the table.
     """
     k = list(keys)
-    new = candidates.select(*k).where(F.col(k[0]).isNotNull() & F.col(k[1]).isNotNull()) \
-        .dropDuplicates(k).join(existing.select(*k), k, "left_anti")
-    top = existing.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
-    numbered = (new.withColumn("id", F.lit(top) + F.row_number().over(Window.orderBy(*k)))
-                .select("id", *k, F.lit(True).alias("is_new")))
-    return existing.select("id", *k, F.lit(False).alias("is_new")).unionByName(numbered)
+    present = F.lit(True)
+    for c in k:
+        present = present & F.col(c).isNotNull()
+    new = (candidates.select(*k).where(present).dropDuplicates(k)
+           .join(existing.select(*k), k, "left_anti"))
+    top = existing.agg(F.coalesce(F.max(id_column), F.lit(0))).first()[0]
+    numbered = (new.withColumn(id_column, F.lit(top) + F.row_number().over(Window.orderBy(*k)))
+                .select(id_column, *k, F.lit(True).alias("is_new")))
+    return existing.select(id_column, *k, F.lit(False).alias("is_new")).unionByName(numbered)
 
 
 # -------------------------------------------------------------- constraints

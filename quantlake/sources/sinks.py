@@ -59,7 +59,7 @@ def rewrite_partitions(spark: SparkSession, new_rows: DataFrame, path: str,
     staging = work_path(spark, "staging")
     (new_rows.hint("rebalance", *partition_by).write.mode("overwrite")
      .partitionBy(*partition_by).parquet(staging))
-    (spark.read.parquet(staging).write.mode("overwrite")
+    (spark.read.schema(new_rows.schema).parquet(staging).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path))
 
 
