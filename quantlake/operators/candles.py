@@ -36,6 +36,21 @@ def first_landing(candles: DataFrame, keys: list[str] | None = None) -> DataFram
     return _pick_version(candles, keys or CANDLE_KEY, "fetched_at", latest=False)
 
 
+def first_in_load(rows: DataFrame, keys: list[str] | None = None,
+                  order: tuple[str, ...] = ("fetched_at", "payload_id", "position")) -> DataFrame:
+    """Per candle key, the first copy of a load in landing, response and element order.
+
+    A response can repeat a candle; the first element wins, as does the
+    earliest landing across responses.  One ``min`` over a struct led by the
+    order columns keeps it a single map-side-combined aggregate.
+    """
+    keys = keys or CANDLE_KEY
+    values = [c for c in rows.columns if c not in keys and c not in order]
+    best = F.min(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in values])).alias("_b")
+    return rows.groupBy(*keys).agg(best).select(
+        *keys, *[F.col(f"_b.{c}").alias(c) for c in (*order, *values)]).select(*rows.columns)
+
+
 def minute_candles(candles: DataFrame, frequency: int | None = 1) -> DataFrame:
     """Minute candles (frequency type 1), optionally of one frequency."""
     cond = F.col("frequency_type") == 1

@@ -22,7 +22,7 @@ from quantlake.operators import dimension as D
 from quantlake.operators import history as H
 from quantlake.operators import ingest as I
 from quantlake.operators import tables as W
-from quantlake.operators.candles import first_landing, high_water_marks
+from quantlake.operators.candles import first_in_load, high_water_marks
 from quantlake.operators.views import symbol_universe_fallback
 from quantlake.schemas import (BALANCE_BLOCKS, BALANCE_FIELD_MAP, CANDLE_KEY, FUNDAMENTAL_HISTORY,
                                INSTRUMENT, POSITION_FIELD_MAP, PRICE_HISTORY,
@@ -99,7 +99,7 @@ def run_market_update(spark: SparkSession, landed: DataFrame, master_path: str,
     fresh = (minute.join(marks, "instrument_id", "left")
              .where((F.col("_mark").isNull() | (F.col("candle_time") > F.col("_mark")))
                     & (F.col("candle_time") <= F.lit(now).cast("timestamp"))))
-    fresh = first_landing(W.conform_to_table(fresh, PRICE_HISTORY), CANDLE_KEY)
+    fresh = W.conform_to_table(first_in_load(fresh), PRICE_HISTORY)
     loaded = upsert_candles(spark, fresh, store_path).checkpoint(eager=True)
     sinks.write_table(master, f"{out}/instrument_master_new", "replace")
     return _summary(spark, {
@@ -215,7 +215,7 @@ def run_daily_history_backfill(spark: SparkSession, landed: DataFrame, watch_lis
     instruments = _universe_instruments(watch_list, master)
     load = D.coded_candles(I.ingest_candles(landed).where(F.col("frequency_type_code") == "daily"),
                            instruments)
-    load = first_landing(W.conform_to_table(load, PRICE_HISTORY), CANDLE_KEY).checkpoint(eager=True)
+    load = W.conform_to_table(first_in_load(load), PRICE_HISTORY).checkpoint(eager=True)
     store = spark.read.parquet(store_path)
     daily = store.where(F.col("frequency_type") == 2).drop("candle_period")
     new_daily = W.full_reload(daily, load).withColumn("candle_period", candle_period())
@@ -259,7 +259,7 @@ def run_minute_history_backfill(spark: SparkSession, landed: DataFrame, watch_li
     instruments = _universe_instruments(watch_list, master)
     rows = D.coded_candles(I.ingest_candles(landed).where(F.col("frequency_type_code") == "minute"),
                            instruments)
-    rows = first_landing(W.conform_to_table(rows, PRICE_HISTORY), CANDLE_KEY)
+    rows = W.conform_to_table(first_in_load(rows), PRICE_HISTORY)
     finest = H.finest_available_frequency(rows, end_date).select(
         "instrument_id", "window_index", F.col("frequency").alias("_finest"))
     stops = H.empty_streak_cutoff(rows, end_date).select("instrument_id", "stop_index")
