@@ -352,6 +352,24 @@ def order_timestamps(landed: DataFrame) -> DataFrame:
         parse_instant(o["closeTime"]).alias("close_time"))
 
 
+def raw_orders(landed: DataFrame, start=None, end=None) -> DataFrame:
+    """Each landed order as its JSON text, with id and entered time, filtered on entry time."""
+    orders = (landed.where((F.col("dataset") == "orders") & is_parseable("body"))
+              .select("payload_id", "fetched_at",
+                      F.posexplode(F.from_json("body", "array<string>")).alias("order_position",
+                                                                               "order_json")))
+    rows = orders.select(
+        "payload_id", F.col("order_position").cast("int").alias("order_position"),
+        N.to_long(F.get_json_object("order_json", "$.orderId")).alias("order_id"),
+        parse_instant(F.get_json_object("order_json", "$.enteredTime")).alias("entered_time"),
+        "fetched_at", "order_json")
+    if start is not None:
+        rows = rows.where(F.col("entered_time") >= F.lit(start).cast("timestamp"))
+    if end is not None:
+        rows = rows.where(F.col("entered_time") <= F.lit(end).cast("timestamp"))
+    return rows
+
+
 def normalize_orders(landed: DataFrame) -> dict[str, DataFrame]:
     """Order headers, legs, activities and execution legs of every landed order.
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quantlake.functions.time import utc_date
 from quantlake.operators.bars import ohlcv_bars, refresh_bars, refresh_window
+from quantlake.operators.candles import current_candles
 from quantlake.sources import sinks
 from quantlake.plans.common import CURRENT_CANDLES_CTE, bars_sql
 from quantlake.sources.tables import read_table
@@ -56,3 +59,42 @@ def refresh_bar_table(spark: SparkSession, path: str, candles: DataFrame, grain:
     sinks.rewrite_partitions(spark, new.withColumn("bucket_date", utc_date("bucket_start")),
                              path, BAR_PARTITIONS)
     return spark.read.parquet(path).drop(*BAR_PARTITIONS)
+
+
+# Clock of the refresh runs.
+REFRESH_NOW = datetime(2024, 12, 1, tzinfo=timezone.utc)
+
+
+def refresh_window_for(spark: SparkSession, root: str, grain: str, start=None, end=None,
+                       now=REFRESH_NOW):
+    """(start, end) of a refresh of the ``grain`` bars rolled from a data folder's candles."""
+    candles = read_table(spark, root, "price_history")
+    return refresh_window(ohlcv_bars(candles, grain), candles, grain, start=start, end=end,
+                          now=now)
+
+
+def refresh_window_rows(spark: SparkSession, root: str) -> DataFrame:
+    """One row per grain: the refresh window for bars rolled from the whole candle feed.
+
+    Start is the latest stored bucket minus one grain, moved back to its
+    local bucket start; end is the run clock.
+    """
+    rows = [(g, *refresh_window_for(spark, root, g)) for g in ("day", "hour")]
+    return spark.createDataFrame(rows, "grain string, window_start timestamp, "
+                                       "window_end timestamp")
+
+
+def refresh_source_rows(spark: SparkSession, root: str, grain: str = "day") -> DataFrame:
+    """Current 1-minute candles a ``grain`` refresh reads: ``start <= candle_time < end``.
+
+    The bounds are literals, so the scan skips row groups outside them.
+    """
+    lo, hi = refresh_window_for(spark, root, grain)
+    candles = current_candles(read_table(spark, root, "price_history")
+                              .where((F.col("frequency_type") == 1) & (F.col("frequency") == 1)))
+    if lo is None:
+        return candles.limit(0)
+    window = F.col("candle_time") >= F.lit(lo).cast("timestamp")
+    if hi is not None:
+        window = window & (F.col("candle_time") < F.lit(hi).cast("timestamp"))
+    return candles.where(window)

@@ -9,10 +9,14 @@ from pyspark.sql import functions as F
 
 from quantlake.functions.time import epoch_millis_to_instant
 from quantlake.operators import history as H
+from quantlake.operators import ingest as I
+from quantlake.operators.dimension import coded_candles
+from quantlake.operators.tables import conform_to_table
 from quantlake.plans.tables import STORE_PARTITIONS, store_candles
 from quantlake.session import work_path
 from quantlake.sources import sinks
 from quantlake.sources.payloads import parsed_payloads
+from quantlake.schemas import PRICE_HISTORY
 from quantlake.sources.tables import read_table
 
 UTC = timezone.utc
@@ -344,3 +348,15 @@ FROM price_history
 WHERE instrument_id IN (1, 3, 5) AND frequency_type = 1 AND frequency = 5
   AND candle_time >= TIMESTAMPTZ '2024-10-01 00:00:00+00'
   AND candle_time < TIMESTAMPTZ '2024-11-01 00:00:00+00'"""
+
+
+def union_candle_batches(spark: SparkSession, root: str) -> DataFrame:
+    """All landed candle responses as one candle batch keyed by instrument id.
+
+    Every window and symbol response is one scan of the landing table (a bag
+    union: repeats stay), the symbol is swapped for the instrument id, and
+    frequency codes outside the dictionary or unknown symbols drop out.
+    """
+    rows = coded_candles(I.ingest_candles(_t(spark, root, "landed_payloads")),
+                         _t(spark, root, "instrument_master"))
+    return conform_to_table(rows, PRICE_HISTORY)

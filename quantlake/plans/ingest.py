@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quantlake.operators import ingest as I
+from quantlake.operators.joins import broadcast_if_small
 from quantlake.sources.tables import read_table
 
 
@@ -94,3 +95,33 @@ def order_history_load(spark: SparkSession, root: str) -> DataFrame:
     headers = I.normalize_orders(_landed(spark, root))["orders"]
     return latest_per_key(headers.where(F.col("order_id").isNotNull()),
                           ["order_id"], "fetched_at")
+
+
+def ingest_transactions(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    """TRADE transfer items whose trade time lies in ``[start, end]`` (either side open)."""
+    rows = I.trade_transactions(_landed(spark, root))
+    if start is not None:
+        rows = rows.where(F.col("time") >= F.lit(start).cast("timestamp"))
+    if end is not None:
+        rows = rows.where(F.col("time") <= F.lit(end).cast("timestamp"))
+    return rows
+
+
+def ingest_orders(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    """Every landed order entered in ``[start, end]`` (either side open), as raw JSON text.
+
+    Orders are not capped per call; each keeps its landing and its place in
+    the response so a later merge can pick the latest landing.
+    """
+    return I.raw_orders(_landed(spark, root), start, end)
+
+
+def normalize_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Order legs with the instrument id of their (symbol, asset type), null when unknown.
+
+    Legs keep the vendor's own instrument id next to ours.
+    """
+    legs = I.normalize_orders(_landed(spark, root))["order_leg"]
+    master = read_table(spark, root, "instrument_master").select(
+        F.col("id").alias("instrument_id"), "symbol", "asset_type")
+    return legs.join(broadcast_if_small(master), ["symbol", "asset_type"], "left")
