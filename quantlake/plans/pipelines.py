@@ -100,7 +100,7 @@ def run_market_update(spark: SparkSession, landed: DataFrame, master_path: str,
              .where((F.col("_mark").isNull() | (F.col("candle_time") > F.col("_mark")))
                     & (F.col("candle_time") <= F.lit(now).cast("timestamp"))))
     fresh = W.conform_to_table(first_in_load(fresh), PRICE_HISTORY)
-    loaded = upsert_candles(spark, fresh, store_path).checkpoint(eager=True)
+    loaded = upsert_candles(spark, fresh, store_path)
     sinks.write_table(master, f"{out}/instrument_master_new", "replace")
     return _summary(spark, {
         "instruments_new": master.join(spark.read.parquet(master_path).select("id"), "id",

@@ -47,8 +47,9 @@ def test_market_update_upserts_only_candles_after_the_mark(spark):
     master_rows(spark).write.parquet(f"{out}/master")
     landed_at = datetime(2024, 11, 28, 12, 0)
     # Made-up landings: a new and a known instrument, a quote, and one candle
-    # response holding a candle before the mark, one after it (twice) and one
-    # after the run clock.
+    # response holding a candle before the mark, one after it (twice, in a
+    # stored partition, so the rewrite replaces files the marks were read
+    # from) and one after the run clock.
     bodies = [
         (1, "instruments", landed_at, {}, json.dumps({"instruments": [
             {"symbol": "AAA", "assetType": "EQUITY", "description": "new text"},
@@ -59,9 +60,9 @@ def test_market_update_upserts_only_candles_after_the_mark(spark):
          json.dumps({"symbol": "AAA", "candles": [
              {"open": 9, "high": 9, "low": 9, "close": 9, "volume": 1, "datetime": ms(t0)},
              {"open": 1, "high": 1, "low": 1, "close": 12, "volume": 1,
-              "datetime": ms(datetime(2024, 11, 21, 15, 0))},
+              "datetime": ms(datetime(2024, 11, 20, 16, 0))},
              {"open": 1, "high": 1, "low": 1, "close": 13, "volume": 1,
-              "datetime": ms(datetime(2024, 11, 21, 15, 0))},
+              "datetime": ms(datetime(2024, 11, 20, 16, 0))},
              {"open": 1, "high": 1, "low": 1, "close": 1, "volume": 1,
               "datetime": ms(datetime(2024, 12, 5, 15, 0))}]})),
     ]
@@ -73,7 +74,7 @@ def test_market_update_upserts_only_candles_after_the_mark(spark):
     assert summary["quotes_appended"] == 1
     store = spark.read.parquet(f"{out}/store")
     assert keyed(store) == sorted([
-        (1, 1, 1, t0, 10.0), (2, 1, 1, t0, 20.0), (1, 1, 1, datetime(2024, 11, 21, 15, 0), 12.0)])
+        (1, 1, 1, t0, 10.0), (2, 1, 1, t0, 20.0), (1, 1, 1, datetime(2024, 11, 20, 16, 0), 12.0)])
     master = {r.symbol: r for r in spark.read.parquet(f"{out}/run1/instrument_master_new").collect()}
     assert master["AAA"].id == 1 and master["AAA"].description == "new text"
     assert master["BBB"].description == "bbb"
