@@ -156,14 +156,35 @@ def full_reload(store: DataFrame, load: DataFrame, frequency_type: int = 2) -> D
 
 # ---------------------------------------------------------- surrogate keys
 
+def number_in_order(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Add ``_n`` = 0, 1, 2, ... over the rows in ascending ``keys`` order.
+
+    Rows are range-partitioned on the keys and checkpointed, so each range
+    keeps its partition id; each range is numbered on its own and shifted by
+    the row count of all earlier ranges (one count per range, gathered on
+    the driver).  No step puts all rows in one task.
+    """
+    spark = df.sparkSession
+    ranged = (df.repartitionByRange(*keys).withColumn("_part", F.spark_partition_id())
+              .checkpoint(eager=True))
+    offsets, total = [], 0
+    for part, n in sorted(tuple(r) for r in ranged.groupBy("_part").count().collect()):
+        offsets.append((part, total))
+        total += n
+    off = F.broadcast(spark.createDataFrame(offsets, "_part int, _offset bigint"))
+    w = Window.partitionBy("_part").orderBy(*keys)
+    return (ranged.join(off, "_part")
+            .withColumn("_n", F.col("_offset") + F.row_number().over(w) - 1)
+            .drop("_part", "_offset"))
+
+
 def assign_surrogate_ids(existing: DataFrame, candidates: DataFrame,
                          keys: tuple[str, ...] | list[str] = ("symbol", "asset_type"),
                          id_column: str = "id") -> DataFrame:
     """Existing rows keep their id; new natural keys are numbered above the maximum.
 
     New keys are numbered 1, 2, 3 above the current maximum in byte order
-    of the key.  The numbering window is unpartitioned, which is acceptable
-    because it only ever sees the new keys of one load, never the table.
+    of the key, by :func:`number_in_order`.
     """
     k = list(keys)
     present = F.lit(True)
@@ -172,8 +193,9 @@ def assign_surrogate_ids(existing: DataFrame, candidates: DataFrame,
     new = (candidates.select(*k).where(present).dropDuplicates(k)
            .join(existing.select(*k), k, "left_anti"))
     top = existing.agg(F.coalesce(F.max(id_column), F.lit(0))).first()[0]
-    numbered = (new.withColumn(id_column, F.lit(top) + F.row_number().over(Window.orderBy(*k)))
-                .select(id_column, *k, F.lit(True).alias("is_new")))
+    numbered = (number_in_order(new, k)
+                .select((F.lit(top) + F.col("_n") + 1).cast("bigint").alias(id_column), *k,
+                        F.lit(True).alias("is_new")))
     return existing.select(id_column, *k, F.lit(False).alias("is_new")).unionByName(numbered)
 
 

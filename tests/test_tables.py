@@ -98,3 +98,13 @@ def test_check_constraints_side_output_counts_agree(spark, root):
     rows = W.violating_rows(candles, master)
     for kind in W.VIOLATIONS[2:]:
         assert rows.where(F.array_contains("violations", kind)).count() == counts[kind]
+
+
+def test_number_in_order_is_dense_across_ranges(spark):
+    # Made-up keys: mixed case, non-ASCII and repeated prefixes, so byte
+    # order differs from a case-folded order.
+    words = [f"{p}{i:04d}" for p in ("a", "B", "é", "Z", "ab") for i in range(900)]
+    df = spark.createDataFrame([(w, i % 3) for i, w in enumerate(words)], "k string, v int")
+    got = {r.k: r._n for r in W.number_in_order(df.repartition(7), ["k"]).collect()}
+    expected = {w: n for n, w in enumerate(sorted(words, key=lambda s: s.encode()))}
+    assert got == expected
