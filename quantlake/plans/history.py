@@ -13,6 +13,7 @@ from quantlake.operators import ingest as I
 from quantlake.operators.dimension import coded_candles
 from quantlake.operators.tables import conform_to_table
 from quantlake.plans.tables import STORE_PARTITIONS, store_candles
+from quantlake.streaming.candles import candle_period
 from quantlake.session import work_path
 from quantlake.sources import sinks
 from quantlake.sources.payloads import parsed_payloads
@@ -229,27 +230,33 @@ QUALIFY row_number() OVER (PARTITION BY instrument_id, frequency, candle_time
 def prune_covered_daily(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Daily candles covered by minute candles removed from a partitioned candle store.
 
-    Only the daily partitions of the pruned dates are rewritten; a partition
-    left empty is dropped.  Returns one row per removed candle.
+    Only the daily partitions (one per UTC year) that lose rows are
+    rewritten; a partition left empty is dropped.  Returns one row per
+    removed candle.
     """
     candles = _t(spark, root, "price_history")
     store = (out or work_path(spark, "candle_store")) + "/price_history"
     store_candles(candles, store)
     stored = spark.read.parquet(store)
+    year_start = date(PRUNE_FROM.year, 1, 1)
     daily = stored.where((F.col("frequency_type") == 2)
-                         & F.col("candle_date").between(F.lit(PRUNE_FROM), F.lit(PRUNE_TO)))
+                         & F.col("candle_period").between(F.lit(year_start), F.lit(PRUNE_TO)))
     minute = stored.where((F.col("frequency_type") == 1)
-                          & F.col("candle_date").between(F.lit(PRUNE_FROM), F.lit(PRUNE_TO)))
+                          & F.col("candle_period").between(F.lit(PRUNE_FROM), F.lit(PRUNE_TO)))
     pruned, report = H.prune_covered_daily(daily.unionByName(minute), PRUNE_FROM, PRUNE_TO)
     report = report.checkpoint(eager=True)
-    new_daily = pruned.where(F.col("frequency_type") == 2)
-    touched = [r.asDict() for r in daily.select(*STORE_PARTITIONS).distinct().collect()]
-    left = {(r["frequency_type"], r["candle_date"]) for r in
+    hit = (report.select(F.lit(2).cast("smallint").alias("frequency_type"), "candle_time")
+           .select("frequency_type", candle_period().alias("candle_period")).distinct())
+    touched = [r.asDict() for r in hit.collect()]
+    new_daily = pruned.where(F.col("frequency_type") == 2).join(F.broadcast(hit),
+                                                                STORE_PARTITIONS, "left_semi")
+    left = {(r["frequency_type"], r["candle_period"]) for r in
             new_daily.select(*STORE_PARTITIONS).distinct().collect()}
     if left:
         sinks.rewrite_partitions(spark, new_daily, store, STORE_PARTITIONS)
     sinks.remove_own_partitions(spark, store, [t for t in touched if
-                                               (t["frequency_type"], t["candle_date"]) not in left])
+                                               (t["frequency_type"], t["candle_period"])
+                                               not in left])
     return report
 
 
