@@ -225,22 +225,25 @@ def check_constraints(candles: DataFrame, instruments: DataFrame,
                       keys: list[str] | None = None) -> DataFrame:
     """Count of each violation kind of the keyed candle store; zero counts included.
 
-    Key-level kinds come from one aggregation over the key (repeats are
-    combined map-side); row-level kinds from one pass with ``count_if``.
+    One aggregation reduces the feed to its distinct rows with their copy
+    counts (copies combine map-side).  Key duplicates come from a second,
+    much smaller aggregation of those rows; row-level kinds are counted on
+    them, weighted by the copy counts.  Both branches share the first
+    exchange, so the feed is scanned and shuffled once.
     """
     keys = keys or CANDLE_KEY
-    per_key = candles.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    dup = per_key.agg(F.count_if(F.col("_n") > 1).alias("duplicate_key"))
-    repeats = candles.groupBy(*candles.columns).agg(F.count(F.lit(1)).alias("_n")).agg(
-        F.sum(F.col("_n") - 1).alias("exact_repeat"))
-    row_kinds = candle_violation_flags(candles, instruments).agg(
-        *[F.count_if(F.col(k)).alias(k) for k in VIOLATIONS[2:]])
+    rows = candles.groupBy(*candles.columns).agg(F.count(F.lit(1)).alias("_n"))
+    dup = (rows.groupBy(*keys).agg(F.sum("_n").alias("_n"))
+           .agg(F.count_if(F.col("_n") > 1).alias("duplicate_key")))
+    row_kinds = candle_violation_flags(rows, instruments).agg(
+        F.sum(F.col("_n") - 1).alias("exact_repeat"),
+        *[F.sum(F.when(F.col(k), F.col("_n")).otherwise(0)).alias(k) for k in VIOLATIONS[2:]])
 
     def long(df: DataFrame) -> DataFrame:
         stack = ", ".join(f"'{k}', CAST(coalesce({k}, 0) AS BIGINT)" for k in df.columns)
         return df.selectExpr(f"stack({len(df.columns)}, {stack}) AS (violation, violations)")
 
-    return long(dup).unionByName(long(repeats)).unionByName(long(row_kinds))
+    return long(dup).unionByName(long(row_kinds))
 
 
 def violating_rows(candles: DataFrame, instruments: DataFrame) -> DataFrame:

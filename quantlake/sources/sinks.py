@@ -97,9 +97,12 @@ def export_csv(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """CSV folders with a header line, one folder per partition value.
 
     UTF-8, comma separated, timestamps as ISO-8601 UTC text, nulls as empty
-    fields.
+    fields.  Rows are first rebalanced on the partition columns, so a folder
+    gets about one file (adaptive execution still splits an oversized one)
+    instead of one per upstream task.
     """
-    (_csv_ready(df).write.mode("errorifexists").partitionBy(*partition_by)
+    (_csv_ready(df).hint("rebalance", *partition_by).write.mode("errorifexists")
+     .partitionBy(*partition_by)
      .option("header", True).option("encoding", "UTF-8").option("sep", ",")
      .option("nullValue", "").option("emptyValue", "\"\"").csv(path))
 
