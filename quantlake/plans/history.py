@@ -13,7 +13,7 @@ from quantlake.operators import ingest as I
 from quantlake.operators.dimension import coded_candles
 from quantlake.operators.tables import conform_to_table
 from quantlake.plans.tables import STORE_PARTITIONS, store_candles
-from quantlake.streaming.candles import candle_period
+from quantlake.streaming.candles import candle_period, read_store
 from quantlake.session import work_path
 from quantlake.sources import sinks
 from quantlake.sources.payloads import parsed_payloads
@@ -237,7 +237,7 @@ def prune_covered_daily(spark: SparkSession, root: str, out: str | None = None)
     candles = _t(spark, root, "price_history")
     store = (out or work_path(spark, "candle_store")) + "/price_history"
     store_candles(candles, store)
-    stored = spark.read.parquet(store)
+    stored = read_store(spark, store)
     year_start = date(PRUNE_FROM.year, 1, 1)
     daily = stored.where((F.col("frequency_type") == 2)
                          & F.col("candle_period").between(F.lit(year_start), F.lit(PRUNE_TO)))

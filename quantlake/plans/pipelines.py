@@ -30,7 +30,8 @@ from quantlake.schemas import (BALANCE_BLOCKS, BALANCE_FIELD_MAP, CANDLE_KEY, FU
 from quantlake.session import work_path
 from quantlake.sources import sinks
 from quantlake.sources.tables import read_table
-from quantlake.streaming.candles import CANDLE_PARTITIONS, candle_period, upsert_candles
+from quantlake.streaming.candles import (CANDLE_PARTITIONS, candle_period, read_store,
+                                         upsert_candles)
 
 UTC = timezone.utc
 # Clock of the scheduled runs.
@@ -92,7 +93,7 @@ def run_market_update(spark: SparkSession, landed: DataFrame, master_path: str,
     sinks.write_table(fundamentals, f"{out}/fundamental_history", "append")
     sinks.write_table(quotes, f"{out}/quote_history", "append")
 
-    store = spark.read.parquet(store_path)
+    store = read_store(spark, store_path)
     marks = high_water_marks(store.where(F.col("frequency_type") == 1), "_mark")
     minute = D.coded_candles(I.ingest_candles(landed).where(
         F.col("frequency_type_code") == "minute"), master)
@@ -216,7 +217,7 @@ def run_daily_history_backfill(spark: SparkSession, landed: DataFrame, watch_lis
     load = D.coded_candles(I.ingest_candles(landed).where(F.col("frequency_type_code") == "daily"),
                            instruments)
     load = W.conform_to_table(first_in_load(load), PRICE_HISTORY).checkpoint(eager=True)
-    store = spark.read.parquet(store_path)
+    store = read_store(spark, store_path)
     daily = store.where(F.col("frequency_type") == 2).drop("candle_period")
     new_daily = W.full_reload(daily, load).withColumn("candle_period", candle_period())
     old_parts = {tuple(r) for r in store.where(F.col("frequency_type") == 2)
@@ -276,7 +277,7 @@ def run_minute_history_backfill(spark: SparkSession, landed: DataFrame, watch_li
               "minute_candles_upserted": loaded.count()}
     if prune_covered_daily and counts["minute_candles_upserted"]:
         lo, hi = kept.agg(utc_date(F.min("candle_time")), utc_date(F.max("candle_time"))).first()
-        store = spark.read.parquet(store_path)
+        store = read_store(spark, store_path)
         scope = store.where(F.col("frequency_type").isin(1, 2)).drop("candle_period")
         removed = H.covered_daily_rows(scope.join(kept.select("instrument_id").distinct(),
                                                   "instrument_id", "left_semi"), lo, hi)
