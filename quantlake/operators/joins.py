@@ -2,22 +2,40 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quantlake.session import checkpoint_root
+
 # Dimension sides at or below this many rows are broadcast; larger ones shuffle.
 BROADCAST_MAX_ROWS = 2_000_000
 
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.TimestampType, T.DateType, T.TimestampNTZType)
 
 
+# Plan nodes that make a side worth materializing before it is counted.
+_DERIVED = re.compile(r"^[\s:+\-]*(Aggregate|Join|Window|Generate|Expand|Sort)\b", re.M)
+
+
+def _is_derived(df: DataFrame) -> bool:
+    return bool(_DERIVED.search(df._jdf.queryExecution().optimizedPlan().toString()))
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Broadcast ``df`` only when a count proves it has at most ``max_rows`` rows.
 
-    The count runs on the (small, pruned) dimension side only.  Beyond the
-    bound the frame is returned as is and Spark plans a shuffle join.
+    A side computed by aggregates, joins or windows is checkpointed first
+    into the shared checkpoint folder, so the count and the join read the
+    same stored rows instead of computing them twice.  A plain (pruned,
+    filtered) scan is counted directly.  Beyond the bound the frame is
+    returned as is and Spark plans a shuffle join.
     """
+    if _is_derived(df):
+        checkpoint_root(df.sparkSession)
+        df = df.checkpoint(eager=True)
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 
