@@ -112,3 +112,13 @@ def test_candle_batches_keep_repeats(spark, root):
     coded = raw.where(F.col("frequency_type_code").isin("minute", "daily", "weekly", "monthly"))
     expected = coded.join(known, "symbol").count()
     assert history.union_candle_batches(spark, root).count() == expected
+
+
+def test_transactions_in_a_trade_time_range(spark, root):
+    every = ingest.ingest_transactions(spark, root).toPandas()
+    lo, hi = datetime(2024, 10, 1), datetime(2024, 11, 1)
+    inside = ingest.ingest_transactions(spark, root, lo, hi).toPandas()
+    expected = every[(every.time >= lo) & (every.time <= hi)]
+    assert len(every) == I.trade_transactions(read_table(spark, root, "landed_payloads")).count()
+    assert sorted(zip(inside.activity_id, inside.item_position)) == \
+        sorted(zip(expected.activity_id, expected.item_position))
