@@ -74,6 +74,8 @@ def run_market_update(spark: SparkSession, landed: DataFrame, master_path: str,
     4. Minute candles newer than each instrument's high-water mark and not
        after ``now`` are deduplicated (first landing wins within the load)
        and merged into the candle store (latest landing wins across loads).
+       Marks are read only from store partitions on or after the load's
+       first candle date.
     """
     master = spark.read.parquet(master_path)
     feed = D.latest_rows(I.ingest_instruments(landed), D.INSTRUMENT_KEY,
@@ -93,10 +95,15 @@ def run_market_update(spark: SparkSession, landed: DataFrame, master_path: str,
     sinks.write_table(fundamentals, f"{out}/fundamental_history", "append")
     sinks.write_table(quotes, f"{out}/quote_history", "append")
 
-    store = read_store(spark, store_path)
-    marks = high_water_marks(store.where(F.col("frequency_type") == 1), "_mark")
     minute = D.coded_candles(I.ingest_candles(landed).where(
         F.col("frequency_type_code") == "minute"), master)
+    # Only marks at or after the load's earliest candle can reject one of
+    # its candles, so the store is read from that date's partition on.
+    first_day = minute.agg(F.min(utc_date("candle_time"))).first()[0]
+    stored = read_store(spark, store_path).where(F.col("frequency_type") == 1)
+    if first_day is not None:
+        stored = stored.where(F.col("candle_period") >= F.lit(first_day))
+    marks = high_water_marks(stored, "_mark")
     fresh = (minute.join(marks, "instrument_id", "left")
              .where((F.col("_mark").isNull() | (F.col("candle_time") > F.col("_mark")))
                     & (F.col("candle_time") <= F.lit(now).cast("timestamp"))))
