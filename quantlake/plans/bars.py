@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quantlake.functions.time import utc_date
 from quantlake.operators.bars import ohlcv_bars, refresh_bars, refresh_window
 from quantlake.operators.candles import current_candles
+from quantlake.streaming.candles import BAR_SORT
 from quantlake.sources import sinks
 from quantlake.plans.common import CURRENT_CANDLES_CTE, bars_sql
 from quantlake.sources.tables import read_table
@@ -36,7 +37,7 @@ BAR_PARTITIONS = ["bucket_date"]
 def write_bar_table(bars: DataFrame, path: str) -> None:
     """Store bars partitioned by bucket date (replacing any table at ``path``)."""
     sinks.write_table(bars.withColumn("bucket_date", utc_date("bucket_start")), path, "replace",
-                      BAR_PARTITIONS)
+                      BAR_PARTITIONS, BAR_SORT)
 
 
 def refresh_bar_table(spark: SparkSession, path: str, candles: DataFrame, grain: str,
@@ -57,7 +58,7 @@ def refresh_bar_table(spark: SparkSession, path: str, candles: DataFrame, grain:
     touched = stored.where(F.col("bucket_date") >= F.lit(lo_date)).drop(*BAR_PARTITIONS)
     new = refresh_bars(touched, candles, grain, lo, hi, refreshed_at)
     sinks.rewrite_partitions(spark, new.withColumn("bucket_date", utc_date("bucket_start")),
-                             path, BAR_PARTITIONS)
+                             path, BAR_PARTITIONS, BAR_SORT)
     return spark.read.parquet(path).drop(*BAR_PARTITIONS)
 
 

@@ -13,7 +13,7 @@ from quantlake.operators import ingest as I
 from quantlake.operators.dimension import coded_candles
 from quantlake.operators.tables import conform_to_table
 from quantlake.plans.tables import STORE_PARTITIONS, store_candles
-from quantlake.streaming.candles import candle_period, read_store
+from quantlake.streaming.candles import CANDLE_SORT, candle_period, read_store
 from quantlake.session import work_path
 from quantlake.sources import sinks
 from quantlake.sources.payloads import parsed_payloads
@@ -253,7 +253,7 @@ def prune_covered_daily(spark: SparkSession, root: str, out: str | None = None)
     left = {(r["frequency_type"], r["candle_period"]) for r in
             new_daily.select(*STORE_PARTITIONS).distinct().collect()}
     if left:
-        sinks.rewrite_partitions(spark, new_daily, store, STORE_PARTITIONS)
+        sinks.rewrite_partitions(spark, new_daily, store, STORE_PARTITIONS, CANDLE_SORT)
     sinks.remove_own_partitions(spark, store, [t for t in touched if
                                                (t["frequency_type"], t["candle_period"])
                                                not in left])

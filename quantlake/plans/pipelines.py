@@ -30,8 +30,8 @@ from quantlake.schemas import (BALANCE_BLOCKS, BALANCE_FIELD_MAP, CANDLE_KEY, FU
 from quantlake.session import work_path
 from quantlake.sources import sinks
 from quantlake.sources.tables import read_table
-from quantlake.streaming.candles import (CANDLE_PARTITIONS, candle_period, read_store,
-                                         upsert_candles)
+from quantlake.streaming.candles import (CANDLE_PARTITIONS, CANDLE_SORT, candle_period,
+                                         read_store, upsert_candles)
 
 UTC = timezone.utc
 # Clock of the scheduled runs.
@@ -49,7 +49,7 @@ def seed_candle_store(candles: DataFrame, path: str) -> None:
     """Write candles as a store partitioned like the streaming candle store."""
     sinks.write_table(candles.select(*PRICE_HISTORY.names).withColumn("candle_period",
                                                                       candle_period()),
-                      path, "replace", CANDLE_PARTITIONS)
+                      path, "replace", CANDLE_PARTITIONS, CANDLE_SORT)
 
 
 def _working_copies(spark: SparkSession, root: str, out: str) -> dict[str, str]:
@@ -232,7 +232,7 @@ def run_daily_history_backfill(spark: SparkSession, landed: DataFrame, watch_lis
     new_daily = new_daily.checkpoint(eager=True)
     new_parts = {tuple(r) for r in new_daily.select(*CANDLE_PARTITIONS).distinct().collect()}
     if new_parts:
-        sinks.rewrite_partitions(spark, new_daily, store_path, CANDLE_PARTITIONS)
+        sinks.rewrite_partitions(spark, new_daily, store_path, CANDLE_PARTITIONS, CANDLE_SORT)
     sinks.remove_own_partitions(spark, store_path, [dict(zip(CANDLE_PARTITIONS, p))
                                                     for p in old_parts - new_parts])
     return _summary(spark, {
@@ -298,7 +298,8 @@ def run_minute_history_backfill(spark: SparkSession, landed: DataFrame, watch_li
             before = {tuple(r) for r in touched.collect()}
             after = {tuple(r) for r in remaining.select(*CANDLE_PARTITIONS).distinct().collect()}
             if after:
-                sinks.rewrite_partitions(spark, remaining, store_path, CANDLE_PARTITIONS)
+                sinks.rewrite_partitions(spark, remaining, store_path, CANDLE_PARTITIONS,
+                                         CANDLE_SORT)
             sinks.remove_own_partitions(spark, store_path, [dict(zip(CANDLE_PARTITIONS, p))
                                                             for p in before - after])
     return _summary(spark, counts)

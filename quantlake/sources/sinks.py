@@ -30,10 +30,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_table(df: DataFrame, path: str, mode: str = "append",
-                partition_by: list[str] | None = None) -> None:
+                partition_by: list[str] | None = None,
+                sort_by: list[str] | None = None) -> None:
     """Write with the loader's modes: ``fail``, ``replace`` or ``append``.
 
     ``fail`` raises before anything is written when the target exists.
+    ``sort_by`` orders rows within each written partition (after the
+    partition columns), so Parquet statistics can skip row groups.
     """
     if mode not in WRITE_MODES:
         raise ValueError(f"unknown write mode {mode!r}; expected one of {sorted(WRITE_MODES)}")
@@ -41,14 +44,21 @@ def write_table(df: DataFrame, path: str, mode: str = "append",
         raise TargetExistsError(f"target {path} exists")
     if partition_by:
         df = df.hint("rebalance", *partition_by)
+    df = _sorted(df, partition_by, sort_by)
     writer = df.write.mode(WRITE_MODES[mode])
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
+def _sorted(df: DataFrame, partition_by: list[str] | None, sort_by: list[str] | None) -> DataFrame:
+    if not sort_by:
+        return df
+    return df.sortWithinPartitions(*(partition_by or []), *sort_by)
+
+
 def rewrite_partitions(spark: SparkSession, new_rows: DataFrame, path: str,
-                       partition_by: list[str]) -> None:
+                       partition_by: list[str], sort_by: list[str] | None = None) -> None:
     """Replace exactly the partitions present in ``new_rows``; others are not touched.
 
     ``new_rows`` may be computed from the table at ``path``; it is staged
@@ -57,10 +67,11 @@ def rewrite_partitions(spark: SparkSession, new_rows: DataFrame, path: str,
     while still splitting a skewed one.
     """
     staging = work_path(spark, "staging")
-    (new_rows.hint("rebalance", *partition_by).write.mode("overwrite")
-     .partitionBy(*partition_by).parquet(staging))
-    (spark.read.schema(new_rows.schema).parquet(staging).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path))
+    (_sorted(new_rows.hint("rebalance", *partition_by), partition_by, sort_by)
+     .write.mode("overwrite").partitionBy(*partition_by).parquet(staging))
+    (_sorted(spark.read.schema(new_rows.schema).parquet(staging), partition_by, sort_by)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_by).parquet(path))
 
 
 def remove_own_partitions(spark: SparkSession, path: str, specs: list[dict[str, object]]) -> int:
