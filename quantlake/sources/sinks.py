@@ -62,9 +62,10 @@ def rewrite_partitions(spark: SparkSession, new_rows: DataFrame, path: str,
     """Replace exactly the partitions present in ``new_rows``; others are not touched.
 
     ``new_rows`` may be computed from the table at ``path``; it is staged
-    first so that the overwrite never reads the files it replaces.  The
-    rebalance hint lets adaptive execution write few files per partition
-    while still splitting a skewed one.
+    first so that the overwrite never reads the files it replaces, and the
+    staging copy is removed once the swap is done.  The rebalance hint lets
+    adaptive execution write few files per partition while still splitting
+    a skewed one.
     """
     staging = work_path(spark, "staging")
     (_sorted(new_rows.hint("rebalance", *partition_by), partition_by, sort_by)
@@ -72,6 +73,14 @@ def rewrite_partitions(spark: SparkSession, new_rows: DataFrame, path: str,
     (_sorted(spark.read.schema(new_rows.schema).parquet(staging), partition_by, sort_by)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
+    _delete(spark, staging)
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    """Remove a folder this run created (a staging copy), once it is no longer read."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
 def remove_own_partitions(spark: SparkSession, path: str, specs: list[dict[str, object]]) -> int:
