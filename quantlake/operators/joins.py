@@ -10,8 +10,10 @@ from pyspark.sql import types as T
 
 from quantlake.session import checkpoint_root
 
-# Dimension sides at or below this many rows are broadcast; larger ones shuffle.
+# Dimension sides at or below this many rows and this estimated size are
+# broadcast; larger ones shuffle.
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 256 * 1024 * 1024
 
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.TimestampType, T.DateType, T.TimestampNTZType)
 
@@ -24,20 +26,41 @@ def _is_derived(df: DataFrame) -> bool:
     return bool(_DERIVED.search(df._jdf.queryExecution().optimizedPlan().toString()))
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only when a count proves it has at most ``max_rows`` rows.
-
-    A side computed by aggregates, joins or windows is checkpointed first
-    into the shared checkpoint folder, so the count and the join read the
-    same stored rows instead of computing them twice.  A plain (pruned,
-    filtered) scan is counted directly.  Beyond the bound the frame is
-    returned as is and Spark plans a shuffle join.
+def _row_bytes(df: DataFrame):
+    """Estimated in-memory width of each row: 8 bytes per value plus text and nested sizes."""
+    parts = []
+    for f in df.schema.fields:
+        c = F.col(f"`{f.name}`")
+        if isinstance(f.dataType, (T.StringType, T.BinaryType)):
+            parts.append(F.coalesce(F.octet_length(c), F.lit(0)) + 8)
+        elif isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType)):
+            parts.append(F.coalesce(F.octet_length(F.to_json(F.struct(c))), F.lit(0)) + 8)
+        else:
+            parts.append(F.lit(8))
+    total = F.lit(16)
+    for p in parts:
+        total = total + p
+    return total
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                       max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Broadcast ``df`` only when one counting job proves it small in rows and bytes.
+
+    The job counts at most ``max_rows + 1`` rows and sums their estimated
+    width (text by its UTF-8 length).  A side computed by aggregates, joins
+    or windows is checkpointed first into the shared checkpoint folder, so
+    the proof and the join read the same stored rows instead of computing
+    them twice.  A plain (pruned, filtered) scan is counted directly.
+    Beyond either bound the frame is returned as is and Spark plans a
+    shuffle join.
     """
     if _is_derived(df):
         checkpoint_root(df.sparkSession)
         df = df.checkpoint(eager=True)
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    n, size = (df.limit(max_rows + 1)
+               .agg(F.count(F.lit(1)), F.coalesce(F.sum(_row_bytes(df)), F.lit(0))).first())
+    return F.broadcast(df) if n <= max_rows and size <= max_bytes else df
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order: str) -> DataFrame:

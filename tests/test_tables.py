@@ -108,3 +108,15 @@ def test_number_in_order_is_dense_across_ranges(spark):
     got = {r.k: r._n for r in W.number_in_order(df.repartition(7), ["k"]).collect()}
     expected = {w: n for n, w in enumerate(sorted(words, key=lambda s: s.encode()))}
     assert got == expected
+
+
+def test_broadcast_needs_both_bounds(spark):
+    from quantlake.operators.joins import broadcast_if_small
+    # Made-up rows: a few long texts exceed a small byte bound but not the row bound.
+    df = spark.createDataFrame([(i, "x" * 1000) for i in range(50)], "id bigint, t string")
+    hinted = "ResolvedHint (strategy=broadcast)"
+    def plan(d):
+        return d._jdf.queryExecution().analyzed().toString()
+    assert hinted in plan(broadcast_if_small(df, max_rows=100, max_bytes=10**6))
+    assert hinted not in plan(broadcast_if_small(df, max_rows=100, max_bytes=10_000))
+    assert hinted not in plan(broadcast_if_small(df, max_rows=10, max_bytes=10**6))
