@@ -120,3 +120,22 @@ def test_broadcast_needs_both_bounds(spark):
     assert hinted in plan(broadcast_if_small(df, max_rows=100, max_bytes=10**6))
     assert hinted not in plan(broadcast_if_small(df, max_rows=100, max_bytes=10_000))
     assert hinted not in plan(broadcast_if_small(df, max_rows=10, max_bytes=10**6))
+
+
+def test_partition_swap_leaves_no_staging_copy(spark):
+    import glob
+    import os
+
+    from quantlake.session import checkpoint_root, work_path
+    from quantlake.sources import sinks
+    root = checkpoint_root(spark)
+    before = set(glob.glob(os.path.join(root.replace("file:", ""), "quantlake", "staging-*")))
+    path = work_path(spark, "swap-test")
+    df = spark.createDataFrame([(1, "a"), (2, "b"), (2, "c")], "p int, v string")
+    sinks.write_table(df, path, "replace", ["p"])
+    sinks.rewrite_partitions(spark, df.where("p = 2").selectExpr("p", "upper(v) AS v"), path, ["p"],
+                             ["v"])
+    after = set(glob.glob(os.path.join(root.replace("file:", ""), "quantlake", "staging-*")))
+    assert after == before
+    assert sorted(tuple(r) for r in spark.read.parquet(path).select("p", "v").collect()) == \
+        [(1, "a"), (2, "B"), (2, "C")]
