@@ -41,8 +41,10 @@ def test_market_update_upserts_only_candles_after_the_mark(spark):
     out = work_path(spark, "test-market")
     t0 = datetime(2024, 11, 20, 15, 0)
     fetched = datetime(2024, 11, 20, 16, 0)
+    later = datetime(2024, 11, 25, 15, 0)
     P.seed_candle_store(spark.createDataFrame(
-        [candle(1, 1, 1, t0, 10.0, fetched), candle(2, 1, 1, t0, 20.0, fetched)], PRICE_HISTORY),
+        [candle(1, 1, 1, t0, 10.0, fetched), candle(2, 1, 1, t0, 20.0, fetched),
+         candle(2, 1, 1, later, 21.0, fetched)], PRICE_HISTORY),
         f"{out}/store")
     master_rows(spark).write.parquet(f"{out}/master")
     landed_at = datetime(2024, 11, 28, 12, 0)
@@ -65,6 +67,11 @@ def test_market_update_upserts_only_candles_after_the_mark(spark):
               "datetime": ms(datetime(2024, 11, 20, 16, 0))},
              {"open": 1, "high": 1, "low": 1, "close": 1, "volume": 1,
               "datetime": ms(datetime(2024, 12, 5, 15, 0))}]})),
+        # Older than BBB's mark, which sits in a later date partition.
+        (4, "candles", landed_at, {"symbol": "BBB", "frequencyType": "minute", "frequency": "1"},
+         json.dumps({"symbol": "BBB", "candles": [
+             {"open": 1, "high": 1, "low": 1, "close": 22, "volume": 1,
+              "datetime": ms(datetime(2024, 11, 22, 15, 0))}]})),
     ]
     landed = spark.createDataFrame(bodies, LANDED_PAYLOADS)
     summary = dict(P.run_market_update(spark, landed, f"{out}/master", f"{out}/store",
@@ -74,7 +81,8 @@ def test_market_update_upserts_only_candles_after_the_mark(spark):
     assert summary["quotes_appended"] == 1
     store = spark.read.parquet(f"{out}/store")
     assert keyed(store) == sorted([
-        (1, 1, 1, t0, 10.0), (2, 1, 1, t0, 20.0), (1, 1, 1, datetime(2024, 11, 20, 16, 0), 12.0)])
+        (1, 1, 1, t0, 10.0), (2, 1, 1, t0, 20.0), (2, 1, 1, later, 21.0),
+        (1, 1, 1, datetime(2024, 11, 20, 16, 0), 12.0)])
     master = {r.symbol: r for r in spark.read.parquet(f"{out}/run1/instrument_master_new").collect()}
     assert master["AAA"].id == 1 and master["AAA"].description == "new text"
     assert master["BBB"].description == "bbb"
