@@ -20,7 +20,7 @@ from quantlake.llm.text import SENTENCE_END, mix, text_slices, word_hashes
 STEM_BYTES = 6
 SENTENCE_BIAS = -9.0          # log-odds of a sentence without telling words
 PRIOR = 0.01                  # pull of a word's weight to zero
-MAX_TRAINING_DOCUMENTS = 6000
+MAX_TRAINING_DOCUMENTS = 3000
 THRESHOLD = 0.3
 
 
@@ -139,7 +139,12 @@ def telling_words(words: np.ndarray, document: np.ndarray, toxic: np.ndarray) ->
     telling = np.ones(len(known), bool)
     before = np.concatenate(([0], number))[:len(number)]
     for company in (document, before):
-        pairs = np.unique((number << 32 | company) << 1 | toxic)
+        pairs = number << 32
+        pairs |= company
+        pairs <<= 1
+        pairs |= toxic
+        pairs.sort()
+        pairs = pairs[np.append(True, pairs[1:] != pairs[:-1])[:len(pairs)]]
         word, bad = pairs >> 33, pairs & 1
         share = min(max(bad.mean() if len(bad) else 0, 1e-6), 1 - 1e-6)
         seen, bad = np.bincount(word, minlength=len(known)), np.bincount(word, bad, minlength=len(known))
