@@ -103,8 +103,7 @@ def sketches(documents: DataFrame, functions: int = SKETCHES) -> DataFrame:
 
     schema = "doc_id long, h1 long, h2 long, n_words long, sketch array<long>"
     rows = documents.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
-    sketched = rows.mapInArrow(encode, schema)
-    return sketched
+    return rows.mapInArrow(encode, schema)
 
 
 def candidates(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -168,8 +167,9 @@ def duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY) -> D
     """
     checkpoint_root(documents.sparkSession)
     keyed = sketches(documents).checkpoint()
+    # written, so that the join back to a text with very many copies can be split
     texts = (keyed.groupBy("h1", "h2", "n_words")
-             .agg(F.min_by("sketch", "doc_id").alias("sketch"), F.min("doc_id").alias("doc_id")))
+             .agg(F.min_by("sketch", "doc_id").alias("sketch"), F.min("doc_id").alias("doc_id")).checkpoint())
     pairs = candidates(texts, similarity).checkpoint()
     # one pair for each text first; pairs that its links already connect need no alignment
     best = pairs.groupBy("b").agg(F.max_by("a", F.struct("agreeing", -F.col("a"))).alias("a"))

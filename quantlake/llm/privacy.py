@@ -162,17 +162,19 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     typed = lambda titles, kind: F.transform(F.regexp_extract_all(text, F.lit(_called(titles) + _GIVEN), F.lit(0)),
                                              lambda v: F.struct(v.alias("value"), F.lit(kind).alias("kind")))
     # what a text needs depends on the text alone, so copies of it share one entry
-    uses = (documents.where(found).select(F.xxhash64("text").alias("_text"), F.explode(F.concat(
+    uses = (documents.where(found).select(F.xxhash64("text").alias("key"), F.explode(F.concat(
         F.transform(hits, lambda v: F.struct(v.alias("value"), kind_of(v).alias("kind"))),
         typed(MALE, "male"), typed(FEMALE, "female"))).alias("hit"))
-        .select("_text", "hit.value", "hit.kind").distinct().checkpoint())
+        .select("key", "hit.value", "hit.kind").distinct().checkpoint())
     given = surrogates(uses.select("value", "kind"), key)
-    maps = (uses.select("_text", "value").distinct().join(given, "value")
-            .groupBy("_text").agg(F.map_from_entries(F.collect_list(F.struct("value", "surrogate"))).alias("_new")))
-    pieces = F.zip_with(F.split(text, PATTERN, -1), hits,
-                        lambda piece, hit: F.concat(piece, F.coalesce(F.col("_new")[hit], hit, F.lit(""))))
-    changed = (documents.where(found).withColumn("_text", F.xxhash64("text")).join(maps, "_text")
-               .withColumn("text", F.array_join(pieces, "")).select(documents.columns))
+    maps = (uses.select("key", "value").distinct().join(given, "value")
+            .groupBy("key").agg(F.map_from_entries(F.collect_list(F.struct("value", "surrogate"))).alias("new")))
+    # the row travels as one value, so its column names can't clash with those made here
+    pieces = F.zip_with(F.split("row.text", PATTERN, -1), F.regexp_extract_all("row.text", pattern, F.lit(0)),
+                        lambda piece, hit: F.concat(piece, F.coalesce(F.col("new")[hit], hit, F.lit(""))))
+    changed = (documents.where(found).select(F.xxhash64("text").alias("key"), F.struct("*").alias("row"))
+               .join(maps, "key").select(*[F.array_join(pieces, "").alias(c) if c == "text" else F.col("row")[c].alias(c)
+                                           for c in documents.columns]))
     return documents.where(~found).unionByName(changed)
 
 
