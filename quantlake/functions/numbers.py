@@ -26,7 +26,7 @@ def to_decimal(c: str | Column) -> Column:
 
 
 def _whole(c: str | Column) -> Column:
-    d = col(c).try_cast("decimal(38,6)")
+    d = col(c).try_cast("decimal(38,18)")
     return F.when(d == F.floor(d), d)
 
 

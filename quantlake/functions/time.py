@@ -14,6 +14,8 @@ MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 86_400_000_000
 NEW_YORK = "America/New_York"
 
+# Epoch milliseconds of the years 1 to 9999, the range of timestamps.
+EPOCH_MILLIS = (-62_135_596_800_000, 253_402_300_799_999)
 _GRAIN_MICROS = {"hour": MICROS_PER_HOUR, "day": MICROS_PER_DAY}
 
 
@@ -57,19 +59,22 @@ def local_bucket_floor(c: str | Column, grain: str, zone: str = NEW_YORK) -> Col
 def epoch_millis_to_instant(c: str | Column) -> Column:
     """Epoch milliseconds (number or numeric text) to an instant; bad values give null."""
     ms = col(c).cast("string").try_cast("decimal(38,6)").try_cast("bigint")
-    return F.timestamp_millis(ms)
+    return F.when(ms.between(*EPOCH_MILLIS), F.timestamp_millis(ms))
 
 
 def parse_instant(c: str | Column) -> Column:
     """ISO-8601 text to an instant.
 
-    Offsets may be written ``Z``, ``+hh:mm`` or ``+hhmm``; text without an
-    offset means UTC.  Null, empty and unparseable text gives null.
+    Offsets may be written ``Z``, ``+hh:mm``, ``+hhmm`` or ``+hh``; text without
+    an offset means UTC and a date alone its midnight.  Null, empty and unparseable
+    text gives null, as does a time without a date.
     """
     s = F.trim(col(c).cast("string"))
+    s = F.when(s.rlike(r"^\d{4}-\d{1,2}-\d{1,2}$"), F.concat(s, F.lit("T00:00:00Z"))).otherwise(s)
+    s = F.regexp_replace(s, r"(:\d{2}(?:\.\d+)?[+-]\d{2})$", "$1:00")
     s = F.regexp_replace(s, r"([+-]\d{2})(\d{2})$", "$1:$2")
     zoned = F.when(s.rlike(r"(Z|[+-]\d{2}:\d{2})$"), s).otherwise(F.concat(s, F.lit("Z")))
-    return F.when(F.length(s) > 0, zoned.try_cast("timestamp"))
+    return F.when(s.rlike(r"^\d{4}-"), zoned.try_cast("timestamp"))
 
 
 def instant_text(c: str | Column) -> Column:

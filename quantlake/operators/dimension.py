@@ -24,13 +24,14 @@ def upsert_dimension(master: DataFrame, feed: DataFrame, keys: list[str], suppli
 
     ``feed`` holds at most one row per key.  Columns the feed does not
     supply keep their stored value (a new row gets null for them), and a
-    matched row keeps its ``first_seen`` time.
+    matched row keeps its ``first_seen`` time.  Stored rows that share a key all
+    stay, each under its own id.
     """
-    ids = assign_surrogate_ids(master, feed, keys, id_column)
+    new = assign_surrogate_ids(master, feed, keys, id_column).where("is_new").drop("is_new")
     f = feed.select(*keys, *[F.col(c).alias(f"_f_{c}") for c in supplied],
                     F.lit(True).alias("_in_feed"))
-    m = master.withColumn("_in_master", F.lit(True))
-    j = ids.join(m.drop(id_column), keys, "left").join(f, keys, "left")
+    rows = master.withColumn("_in_master", F.lit(True)).unionByName(new, allowMissingColumns=True)
+    j = rows.join(f, keys, "left")
     cols = []
     for c in master.columns:
         if c == id_column or c in keys or c not in supplied:

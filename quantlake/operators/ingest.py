@@ -189,7 +189,7 @@ def ingest_accounts(landed: DataFrame) -> DataFrame:
         _flag(s["isDayTrader"]).alias("is_day_trader"),
         _flag(s["isClosingOnlyRestricted"]).alias("is_closing_only_restricted"),
         _flag(s["pfcbFlag"]).alias("pfcb_flag"), "fetched_at")
-    hashes = F.broadcast(account_hashes(landed))
+    hashes = account_hashes(landed)
     return (headers.join(hashes, "account_number", "left")
             .select("payload_id", "position", "account_number", "account_type", "round_trips",
                     "is_day_trader", "is_closing_only_restricted", "pfcb_flag", "hash_value",

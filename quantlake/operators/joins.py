@@ -47,8 +47,8 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
                        max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """Broadcast ``df`` only when one counting job proves it small in rows and bytes.
 
-    The job counts at most ``max_rows + 1`` rows and sums their estimated
-    width (text by its UTF-8 length).  A side computed by aggregates, joins
+    The job counts the rows and sums their estimated width (text by its UTF-8
+    length) within each task, so only one total a task is moved.  A side computed by aggregates, joins
     or windows is checkpointed first into the shared checkpoint folder, so
     the proof and the join read the same stored rows instead of computing
     them twice.  A plain (pruned, filtered) scan is counted directly.
@@ -58,8 +58,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
     if _is_derived(df):
         checkpoint_root(df.sparkSession)
         df = df.checkpoint(eager=True)
-    n, size = (df.limit(max_rows + 1)
-               .agg(F.count(F.lit(1)), F.coalesce(F.sum(_row_bytes(df)), F.lit(0))).first())
+    n, size = df.agg(F.count(F.lit(1)), F.coalesce(F.sum(_row_bytes(df)), F.lit(0))).first()
     return F.broadcast(df) if n <= max_rows and size <= max_bytes else df
 
 

@@ -303,15 +303,15 @@ def frequency_type_dictionary(spark) -> DataFrame:
 def recode_frequency_type(legacy: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Text frequency types to dictionary ids, frequency narrowed to smallint.
 
-    A code outside the dictionary fails the job when the plan runs
+    A null code or one outside the dictionary fails the job when the plan runs
     (``raise_error``), so nothing is written.  The dictionary is a handful
     of rows and is broadcast.
     """
     d = F.broadcast(dictionary.select(F.col("code").alias("_code"), F.col("id").alias("_id")))
     j = legacy.join(d, legacy["frequency_type"] == d["_code"], "left")
-    code = F.when(F.col("_id").isNotNull() | F.col("frequency_type").isNull(), F.col("_id")) \
-        .otherwise(F.raise_error(F.concat(F.lit("unknown frequency type code: "),
-                                          F.col("frequency_type"))).cast("smallint"))
+    code = F.when(F.col("_id").isNotNull(), F.col("_id")).otherwise(F.raise_error(F.concat(
+        F.lit("unknown frequency type code: "), F.coalesce("frequency_type", F.lit("null"))))
+        .cast("smallint"))
     out = [code.cast("smallint").alias("frequency_type") if c == "frequency_type"
            else F.col(c).cast("smallint").alias("frequency") if c == "frequency"
            else F.col(c) for c in legacy.columns]

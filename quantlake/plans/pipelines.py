@@ -22,6 +22,7 @@ from quantlake.operators import dimension as D
 from quantlake.operators import history as H
 from quantlake.operators import ingest as I
 from quantlake.operators import tables as W
+from quantlake.operators.joins import broadcast_if_small
 from quantlake.operators.candles import first_in_load, high_water_marks
 from quantlake.operators.views import symbol_universe_fallback
 from quantlake.schemas import (BALANCE_BLOCKS, BALANCE_FIELD_MAP, CANDLE_KEY, FUNDAMENTAL_HISTORY,
@@ -60,6 +61,19 @@ def _working_copies(spark: SparkSession, root: str, out: str) -> dict[str, str]:
     return paths
 
 
+def _current_master(spark: SparkSession, master_path: str, out: str) -> DataFrame:
+    """The security master as the last load into ``out`` left it, else the given one."""
+    newer = f"{out}/instrument_master_new"
+    return spark.read.parquet(newer if sinks.path_exists(spark, newer) else master_path)
+
+
+def _append(rows: DataFrame, path: str) -> int:
+    """Append rows computed once and return their number."""
+    rows = rows.checkpoint(eager=True)
+    sinks.write_table(rows, path, "append")
+    return rows.count()
+
+
 # ----------------------------------------------------------- market update
 
 def run_market_update(spark: SparkSession, landed: DataFrame, master_path: str, store_path: str,
@@ -77,11 +91,11 @@ def run_market_update(spark: SparkSession, landed: DataFrame, master_path: str,
        Marks are read only from store partitions on or after the load's
        first candle date.
     """
-    master = spark.read.parquet(master_path)
+    before = _current_master(spark, master_path, out)
     feed = D.latest_rows(I.ingest_instruments(landed), D.INSTRUMENT_KEY,
                          ["last_seen_at", "payload_id", "position"])
     supplied = ["cusip", "description", "exchange", "first_seen_at", "last_seen_at"]
-    master = D.upsert_dimension(master, feed, D.INSTRUMENT_KEY, supplied)
+    master = D.upsert_dimension(before, feed, D.INSTRUMENT_KEY, supplied)
     attrs = D.latest_rows(I.ingest_quote_attributes(landed), ["symbol"],
                           ["last_seen_at", "payload_id"])
     master = D.enrich_by_symbol(master, attrs, ["asset_main_type", "asset_sub_type", "quote_type",
@@ -92,8 +106,8 @@ def run_market_update(spark: SparkSession, landed: DataFrame, master_path: str,
                                       FUNDAMENTAL_HISTORY)
     quotes = W.conform_to_table(D.resolve_by_symbol(I.ingest_quotes(landed), master),
                                 QUOTE_HISTORY)
-    sinks.write_table(fundamentals, f"{out}/fundamental_history", "append")
-    sinks.write_table(quotes, f"{out}/quote_history", "append")
+    n_fundamentals = _append(fundamentals, f"{out}/fundamental_history")
+    n_quotes = _append(quotes, f"{out}/quote_history")
 
     minute = D.coded_candles(I.ingest_candles(landed).where(
         F.col("frequency_type_code") == "minute"), master)
@@ -109,13 +123,13 @@ def run_market_update(spark: SparkSession, landed: DataFrame, master_path: str,
                     & (F.col("candle_time") <= F.lit(now).cast("timestamp"))))
     fresh = W.conform_to_table(first_in_load(fresh), PRICE_HISTORY)
     loaded = upsert_candles(spark, fresh, store_path)
+    n_instruments = master.join(before.select("id"), "id", "left_anti").count()
     sinks.write_table(master, f"{out}/instrument_master_new", "replace")
     return _summary(spark, {
-        "instruments_new": master.join(spark.read.parquet(master_path).select("id"), "id",
-                                       "left_anti").count(),
+        "instruments_new": n_instruments,
         "instruments_in_feed": feed.count(),
-        "fundamentals_appended": spark.read.parquet(f"{out}/fundamental_history").count(),
-        "quotes_appended": spark.read.parquet(f"{out}/quote_history").count(),
+        "fundamentals_appended": n_fundamentals,
+        "quotes_appended": n_quotes,
         "minute_candles_upserted": loaded.count(),
         "instruments_with_new_candles": loaded.select("instrument_id").distinct().count(),
     })
@@ -139,15 +153,20 @@ def run_account_snapshot_load(spark: SparkSession, landed: DataFrame, master_pat
                               out: str) -> DataFrame:
     """Upsert accounts and held instruments, then append positions and balances.
 
+    Each load stores the whole account table as a new ``load`` of
+    ``securities_account`` and starts from the last one, so accounts keep their ids.
+
     Every account of every payload is loaded (not only the first), and the
     aggregated balance carries its account id.  Positions and balances whose
     account or instrument cannot be resolved are written to reject tables.
     """
-    accounts_path = f"{out}/securities_account"
+    accounts_path, load = f"{out}/securities_account", 1
     headers = D.latest_rows(I.ingest_accounts(landed), ["account_number"],
                             ["fetched_at", "payload_id", "position"])
     if sinks.path_exists(spark, accounts_path):
-        stored = spark.read.parquet(accounts_path)
+        versions = spark.read.parquet(accounts_path)
+        load = 1 + versions.agg(F.max("load")).first()[0]
+        stored = versions.where(F.col("load") == load - 1).drop("load")
     else:
         stored = spark.createDataFrame([], "id bigint, account_number string, hash_value string, "
                                            "account_type string, round_trips int, "
@@ -156,26 +175,29 @@ def run_account_snapshot_load(spark: SparkSession, landed: DataFrame, master_pat
     accounts = D.upsert_dimension(stored, headers.where(F.col("account_number").isNotNull()),
                                   ["account_number"], ACCOUNT_COLUMNS[2:], first_seen=None)
     accounts = accounts.select(*ACCOUNT_COLUMNS).checkpoint(eager=True)
-    sinks.write_table(accounts, accounts_path + "_new", "replace")
+    n_accounts = accounts.count()
+    if n_accounts:
+        sinks.write_table(accounts.withColumn("load", F.lit(load)), accounts_path, "append", ["load"])
 
-    master = spark.read.parquet(master_path)
+    before = _current_master(spark, master_path, out)
     held = D.latest_rows(I.instruments_from_positions(landed), D.INSTRUMENT_KEY, ["last_seen_at"])
     master = W.conform_to_table(
-        D.upsert_dimension(master, held, D.INSTRUMENT_KEY,
+        D.upsert_dimension(before, held, D.INSTRUMENT_KEY,
                            ["cusip", "description", "first_seen_at", "last_seen_at"]),
         INSTRUMENT).checkpoint(eager=True)
+    n_instruments = master.join(before.select("id"), "id", "left_anti").count()
     sinks.write_table(master, f"{out}/instrument_master_new", "replace")
 
-    acct_ids = F.broadcast(accounts.select(F.col("id").alias("account_id"), "account_number"))
+    acct_ids = broadcast_if_small(accounts.select(F.col("id").alias("account_id"), "account_number"))
     positions = I.ingest_positions(landed).withColumn(
         "asset_type", normalize_asset_type("asset_type", "instrument_type"))
     resolved = D.resolve_by_key(positions.join(acct_ids, "account_number"), master)
     rejects = positions.join(resolved.select("payload_id", "account_position", "position"),
                              ["payload_id", "account_position", "position"], "left_anti")
     measures = [c for _, c in POSITION_FIELD_MAP]
-    sinks.write_table(resolved.select("as_of_time", "account_id", "instrument_id", *measures),
-                      f"{out}/position", "append")
-    sinks.write_table(rejects, f"{out}/position_rejects", "append")
+    n_positions = _append(resolved.select("as_of_time", "account_id", "instrument_id", *measures),
+                          f"{out}/position")
+    n_rejects = _append(rejects, f"{out}/position_rejects")
 
     balances = I.ingest_balances(landed).join(acct_ids, "account_number")
     fields = [c for _, c in BALANCE_FIELD_MAP]
@@ -187,11 +209,10 @@ def run_account_snapshot_load(spark: SparkSession, landed: DataFrame, master_pat
         "as_of_time", "account_id", "current_liquidation_value", "liquidation_value")
     sinks.write_table(aggregated, f"{out}/aggregated_balance", "append")
     return _summary(spark, {
-        "accounts": accounts.count(),
-        "instruments_new": master.join(spark.read.parquet(master_path).select("id"), "id",
-                                       "left_anti").count(),
-        "positions_appended": spark.read.parquet(f"{out}/position").count(),
-        "positions_rejected": spark.read.parquet(f"{out}/position_rejects").count(),
+        "accounts": n_accounts,
+        "instruments_new": n_instruments,
+        "positions_appended": n_positions,
+        "positions_rejected": n_rejects,
         "balance_rows_appended": balances.count(),
         "aggregated_balances_appended": aggregated.count(),
     })

@@ -106,9 +106,14 @@ UNPARSEABLE = "unparseable body"
 
 
 def is_parseable(body: str | Column = "body") -> Column:
-    """True when the body is valid JSON."""
+    """True when the body is one valid JSON document of any size.
+
+    The body is read as the element of an array, which must close right after it,
+    so trailing text is an error too.  Repeated keys are valid.
+    """
     b = F.col(body) if isinstance(body, str) else body
-    return F.try_parse_json(b).isNotNull()
+    whole = F.get_json_object(F.concat(F.lit("["), b, F.lit("]")), "$").isNotNull()
+    return whole & F.coalesce(F.length(F.trim(b)) > 0, F.lit(False))
 
 
 def parsed_payloads(landed: DataFrame, dataset: str) -> DataFrame:
@@ -130,10 +135,3 @@ def payload_rejects(landed: DataFrame, dataset: str | None = None) -> DataFrame:
     return landed.where(cond).select("payload_id", "dataset", "fetched_at",
                                      F.lit(UNPARSEABLE).alias("reason"))
 
-
-def balance_field_names() -> list[str]:
-    return [c for _, c in BALANCE_FIELD_MAP]
-
-
-def fundamental_field_names() -> list[str]:
-    return [c for _, c in FUNDAMENTAL_FIELD_MAP]
