@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quantlake.operators.joins import broadcast_if_small
+
 LEAST_IMPORTANCE = 0.2
 LEAST_PAGES = 5
 LEAST_SHARE = 0.1         # of a site's pages, so that a site has a bounded number of template branches
@@ -207,7 +209,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
                          for d, t in zip(documents.to_pylist(), templates.to_pylist())], pa.string())
 
     hosted = pages.withColumn("host", F.lower(F.try_parse_url("url", F.lit("HOST"))))
-    return (hosted.join(site_templates(hosted), "host", "left")
+    # a large site's pages stay where they are while the templates are small enough to send
+    return (hosted.join(broadcast_if_small(site_templates(hosted)), "host", "left")
             .withColumn("text", extract("html", "template")).drop("host", "template"))
 
 
