@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quantlake.functions.time import NEW_YORK, local_bucket_start
+from quantlake.functions.time import NEW_YORK, local_bucket_start, utc_date
+from quantlake.operators.candles import current_candles, vendor_daily_candles
 from quantlake.schemas import BAR_COLUMNS
 
 _MEASURES = ["open", "high", "low", "close", "volume", "previous_close", "previous_close_time"]
@@ -102,3 +103,22 @@ def refresh_bars(stored: DataFrame, candles: DataFrame, grain: str, start, end,
     kept = stored.join(fresh.select("instrument_id", "bucket_start"),
                        ["instrument_id", "bucket_start"], "left_anti")
     return kept.unionByName(fresh.select(*stored.columns))
+
+
+def reconcile_daily_bars(candles: DataFrame) -> DataFrame:
+    """Vendor daily candles beside daily bars rolled from minute candles, and whether they agree."""
+    measures = ["open", "high", "low", "close", "volume"]
+    key = ["instrument_id", "trade_date"]
+    vendor = (current_candles(vendor_daily_candles(candles)).withColumn("trade_date", utc_date("candle_time"))
+              .groupBy(*key).agg(*[F.max_by(c, "candle_time").alias(f"vendor_{c}") for c in measures]))
+    minute = ohlcv_bars(candles, "day").select(
+        "instrument_id", utc_date(F.from_utc_timestamp("bucket_start", NEW_YORK)).alias("trade_date"),
+        *[F.col(c).alias(f"minute_{c}") for c in measures])
+    both = (vendor.withColumn("in_vendor", F.lit(True))
+            .join(minute.withColumn("in_minute", F.lit(True)), key, "full"))
+    agree = F.lit(True)
+    for c in measures:
+        agree = agree & F.col(f"vendor_{c}").eqNullSafe(F.col(f"minute_{c}"))
+    status = (F.when(F.col("in_minute").isNull(), "vendor_only").when(F.col("in_vendor").isNull(), "minute_only")
+              .when(agree, "equal").otherwise("different"))
+    return both.select(*key, status.alias("status"), *[f"{side}_{c}" for side in ("vendor", "minute") for c in measures])

@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quantlake.functions.time import epoch_millis, instant_text, utc_date
-from quantlake.operators.candles import current_candles, first_landing, high_water_marks
+from quantlake.operators.candles import (current_candles, first_landing, high_water_marks,
+                                         vendor_daily_candles)
 from quantlake.operators.joins import broadcast_if_small
 from quantlake.schemas import DAY_PERIODS, MINUTE_FREQUENCIES, VALID_FREQUENCIES, VALID_PERIODS, \
     YEAR_PERIODS
@@ -294,3 +295,44 @@ def load_summary(candle_payloads: DataFrame) -> DataFrame:
                                          else F.col(c) for c in
                                          ["requested_symbols", "loaded_symbols", "candle_rows",
                                           "oldest_candle", "empty_responses"]])
+
+
+def daily_history_gaps(candles: DataFrame) -> DataFrame:
+    """Runs of trading days on which an instrument lacks a daily candle.
+
+    A trading day is one with a daily candle of any instrument.  Days are numbered, so
+    a gap is a jump between successive numbers; there is one row per calendar day to
+    number and to broadcast, however large the feed.
+    """
+    held = vendor_daily_candles(candles).select("instrument_id", utc_date("candle_time").alias("day")).distinct()
+    days = held.select("day").distinct().select("day", F.row_number().over(Window.orderBy("day")).alias("n"))
+    w = Window.partitionBy("instrument_id").orderBy("n")
+    jumps = (held.join(F.broadcast(days), "day").select("instrument_id", "n", F.lag("n").over(w).alias("before"))
+             .where("n > before + 1"))
+    first = days.select(F.col("day").alias("gap_start"), (F.col("n") - 1).alias("before"))
+    last = days.select(F.col("day").alias("gap_end"), (F.col("n") + 1).alias("n"))
+    return (jumps.join(F.broadcast(first), "before").join(F.broadcast(last), "n")
+            .select("instrument_id", "gap_start", "gap_end", (F.col("n") - F.col("before") - 1).alias("missing_days")))
+
+
+def universe_load_report(universe: DataFrame, instruments: DataFrame, marks: DataFrame, landed_candles: DataFrame,
+                         start: datetime, end: datetime) -> DataFrame:
+    """What a minute-candle update from ``start`` to ``end`` finds for every symbol of the universe.
+
+    An instrument is loaded after its high-water mark.  A symbol without an
+    instrument is reported as unknown.
+    """
+    start, end = F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp")
+    rows = (universe.join(instruments.select("symbol", F.col("id").alias("instrument_id")), "symbol", "left")
+            .join(marks, "instrument_id", "left")
+            .withColumn("load_from", F.when(F.col("instrument_id").isNotNull(),
+                                            F.greatest(start, "latest_candle_time"))))
+    landed = (landed_candles.where("frequency_type_code = 'minute' AND frequency = 1")
+              .select("symbol", "candle_time").where(F.col("candle_time") <= end).distinct())
+    found = (rows.join(landed, "symbol").where(F.col("candle_time") > F.col("load_from"))
+             .groupBy("instrument_id").agg(F.count("*").alias("new_candles")))
+    new = F.coalesce("new_candles", F.lit(0))
+    status = (F.when(F.col("instrument_id").isNull(), "unknown").when(F.col("load_from") > end, "current")
+              .when(new > 0, "loaded").otherwise("empty"))
+    return rows.join(found, "instrument_id", "left").select(
+        "symbol", "instrument_id", "load_from", new.alias("new_candles"), status.alias("status"))

@@ -71,13 +71,23 @@ def ingest_instruments(landed: DataFrame) -> DataFrame:
                     F.col("fetched_at").alias("last_seen_at")))
 
 
-def instrument_item_rejects(landed: DataFrame) -> DataFrame:
-    """Instrument items lacking a symbol or an asset type."""
+REJECT_KEY = ["payload_id", "item_position"]
+
+
+def landing_rejects(landed: DataFrame) -> DataFrame:
+    """Landings that are not one JSON value, and instrument items without a symbol or asset type.
+
+    A rejected landing keeps its body; a rejected item has its position in the payload.
+    """
     i = F.col("item")
-    return (_instrument_items(landed).where(i["symbol"].isNull() | i["assetType"].isNull())
-            .select("payload_id", F.col("position").cast("int").alias("position"),
-                    F.to_json("item").alias("item"), F.lit("missing symbol or asset type")
-                    .alias("reason")))
+    payloads = landed.where(~is_parseable("body")).select(
+        "payload_id", F.lit(None).cast("int").alias("item_position"), "dataset", "fetched_at",
+        F.lit(UNPARSEABLE).alias("reason"), "body")
+    items = _instrument_items(landed).where(i["symbol"].isNull() | i["assetType"].isNull()).select(
+        "payload_id", F.col("position").cast("int").alias("item_position"),
+        F.lit("instruments").alias("dataset"), "fetched_at", F.lit("missing_key").alias("reason"),
+        F.lit(None).cast("string").alias("body"))
+    return payloads.unionByName(items)
 
 
 # --------------------------------------------------------------- fundamentals
@@ -159,6 +169,9 @@ def ingest_candles(landed: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------- accounts
 
+# Later landings, and later elements of one landing, replace earlier ones.
+LANDING_ORDER = ["fetched_at", "payload_id", "position"]
+
 def _accounts(landed: DataFrame) -> DataFrame:
     return (parsed_payloads(landed, "accounts")
             .select("payload_id", "fetched_at",
@@ -167,30 +180,44 @@ def _accounts(landed: DataFrame) -> DataFrame:
 
 def account_hashes(landed: DataFrame) -> DataFrame:
     """Per account number, the hash from the latest account-number landing listing it."""
-    items = (parsed_payloads(landed, "account_numbers")
-             .select("payload_id", "fetched_at", F.explode("doc").alias("n"))
-             .where(F.col("n.accountNumber").isNotNull()))
-    return (items.groupBy(F.col("n.accountNumber").alias("account_number"))
-            .agg(F.max_by(F.col("n.hashValue"), F.struct("fetched_at", "payload_id"))
-                 .alias("hash_value")))
+    return latest_hashes(listed_hashes(landed)).select("account_number", "hash_value")
+
+
+def listed_hashes(landed: DataFrame) -> DataFrame:
+    """Every listing of an account number with its hash and its place in the landings."""
+    return (parsed_payloads(landed, "account_numbers")
+            .select("fetched_at", "payload_id", F.posexplode("doc").alias("position", "n"))
+            .where(F.col("n.accountNumber").isNotNull())
+            .select(F.col("n.accountNumber").alias("account_number"),
+                    F.col("n.hashValue").alias("hash_value"), *LANDING_ORDER))
+
+
+def latest_hashes(listings: DataFrame) -> DataFrame:
+    """The last listing of each account number."""
+    last = F.max(F.struct(*LANDING_ORDER, "hash_value")).alias("last")
+    return (listings.groupBy("account_number").agg(last)
+            .select("account_number", "last.hash_value", *[f"last.{c}" for c in LANDING_ORDER]))
 
 
 def _flag(c: Column) -> Column:
     return F.coalesce(N.to_bool(c), F.lit(False))
 
 
-def ingest_accounts(landed: DataFrame) -> DataFrame:
-    """Account header rows, with the hash value of the latest number listing."""
+def account_headers(landed: DataFrame) -> DataFrame:
+    """One row per landed account with its type and flags; a missing flag is false."""
     s = F.col("a.securitiesAccount")
-    headers = _accounts(landed).select(
+    return _accounts(landed).select(
         "payload_id", F.col("account_position").cast("int").alias("position"),
         s["accountNumber"].alias("account_number"), s["type"].alias("account_type"),
         N.to_int(s["roundTrips"]).alias("round_trips"),
         _flag(s["isDayTrader"]).alias("is_day_trader"),
         _flag(s["isClosingOnlyRestricted"]).alias("is_closing_only_restricted"),
         _flag(s["pfcbFlag"]).alias("pfcb_flag"), "fetched_at")
-    hashes = account_hashes(landed)
-    return (headers.join(hashes, "account_number", "left")
+
+
+def ingest_accounts(landed: DataFrame) -> DataFrame:
+    """Account header rows, with the hash value of the latest number listing."""
+    return (account_headers(landed).join(account_hashes(landed), "account_number", "left")
             .select("payload_id", "position", "account_number", "account_type", "round_trips",
                     "is_day_trader", "is_closing_only_restricted", "pfcb_flag", "hash_value",
                     "fetched_at"))
@@ -316,12 +343,29 @@ def balance_tables(balances: DataFrame) -> dict[str, DataFrame]:
 
 # --------------------------------------------------------------- transactions
 
+def landed_transactions(landed: DataFrame) -> DataFrame:
+    """Every landed transaction ``t`` with its activity id and place in the landings."""
+    return (parsed_payloads(landed, "transactions")
+            .select("payload_id", "fetched_at", F.posexplode("doc").alias("position", "t"))
+            .withColumn("activity_id", N.to_long(F.col("t.activityId"))))
+
+
+def latest_transactions(transactions: DataFrame) -> DataFrame:
+    """The last landing of each activity; transactions without an activity id all stay."""
+    own = F.when(F.col("activity_id").isNull(), F.struct("payload_id", "position"))
+    w = Window.partitionBy("activity_id", own).orderBy(*[F.col(c).desc() for c in LANDING_ORDER])
+    return transactions.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+
+
 def trade_transactions(landed: DataFrame) -> DataFrame:
     """One row per transfer item of transactions whose type is exactly TRADE."""
+    return trade_items(landed_transactions(landed))
+
+
+def trade_items(transactions: DataFrame) -> DataFrame:
+    """Transfer items of those transactions whose type is exactly TRADE."""
     t = F.col("t")
-    rows = (parsed_payloads(landed, "transactions")
-            .select("payload_id", F.explode("doc").alias("t"))
-            .where(t["type"] == "TRADE")
+    rows = (transactions.where(t["type"] == "TRADE")
             .select("payload_id", "t", F.posexplode("t.transferItems").alias("item_position", "i")))
     i = F.col("i")
     return rows.select(
@@ -370,16 +414,24 @@ def raw_orders(landed: DataFrame, start=None, end=None) -> DataFrame:
     return rows
 
 
-def normalize_orders(landed: DataFrame) -> dict[str, DataFrame]:
-    """Order headers, legs, activities and execution legs of every landed order.
+def landed_orders(landed: DataFrame) -> DataFrame:
+    """Every landed order ``o`` with its id and place in the landings."""
+    return _orders(landed).select(N.to_long(F.col("o.orderId")).alias("order_id"), "fetched_at",
+                                  "payload_id", F.col("order_position").alias("position"), "o")
 
-    Each output carries ``payload_id`` and ``fetched_at`` so a keyed merge
-    can keep the latest landing of each order.
-    """
+
+def last_of(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """The last row by ``order`` of each key; rows with a null key are left out."""
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order])
+    return (df.dropna(subset=keys).withColumn("_rn", F.row_number().over(w))
+            .where("_rn = 1").drop("_rn"))
+
+
+def order_headers(orders: DataFrame) -> DataFrame:
+    """The header of each given order."""
     o = F.col("o")
-    orders = _orders(landed).withColumn("order_id", N.to_long(o["orderId"]))
-    headers = orders.select(
-        "order_id", "payload_id", "fetched_at",
+    return orders.select(
+        "order_id", *LANDING_ORDER,
         o["accountNumber"].alias("account_number"), o["session"].alias("session"),
         o["duration"].alias("duration"), o["orderType"].alias("order_type"),
         o["complexOrderStrategyType"].alias("complex_order_strategy_type"),
@@ -391,37 +443,52 @@ def normalize_orders(landed: DataFrame) -> dict[str, DataFrame]:
         N.to_bool(o["cancelable"]).alias("cancelable"), N.to_bool(o["editable"]).alias("editable"),
         o["status"].alias("status"), parse_instant(o["enteredTime"]).alias("entered_time"),
         parse_instant(o["closeTime"]).alias("close_time"))
-    legs = (orders.select("order_id", "payload_id", "fetched_at",
+
+
+def order_legs(orders: DataFrame) -> DataFrame:
+    """The instruments that each given order buys or sells."""
+    leg = F.col("l")
+    return (orders.select("order_id", "payload_id", "fetched_at",
                           F.explode("o.orderLegCollection").alias("l"))
-            .select("order_id", N.to_long(F.col("l.legId")).alias("leg_id"), "payload_id",
-                    "fetched_at", F.col("l.orderLegType").alias("order_leg_type"),
-                    F.col("l.instrument.symbol").alias("symbol"),
-                    F.col("l.instrument.assetType").alias("asset_type"),
-                    N.to_long(F.col("l.instrument.instrumentId")).alias("vendor_instrument_id"),
-                    F.col("l.instruction").alias("instruction"),
-                    F.col("l.positionEffect").alias("position_effect"),
-                    N.to_double(F.col("l.quantity")).alias("quantity"),
-                    F.col("l.quantityType").alias("quantity_type")))
-    acts = orders.select("order_id", "payload_id", "fetched_at",
-                         F.explode("o.orderActivityCollection").alias("a"))
-    activities = acts.select(
-        N.to_long(F.col("a.activityId")).alias("activity_id"), "order_id", "payload_id",
-        "fetched_at", F.col("a.activityType").alias("activity_type"),
-        F.col("a.executionType").alias("execution_type"),
-        N.to_double(F.col("a.quantity")).alias("quantity"),
-        N.to_double(F.col("a.orderRemainingQuantity")).alias("order_remaining_quantity"))
-    execution_legs = (acts.select(N.to_long(F.col("a.activityId")).alias("activity_id"),
-                                  "payload_id", "fetched_at",
-                                  F.explode("a.executionLegs").alias("e"))
-                      .select("activity_id", N.to_long(F.col("e.legId")).alias("leg_id"),
-                              "payload_id", "fetched_at",
-                              N.to_double(F.col("e.price")).alias("price"),
-                              N.to_double(F.col("e.quantity")).alias("quantity"),
-                              N.to_double(F.col("e.mismarkedQuantity")).alias("mismarked_quantity"),
-                              N.to_long(F.col("e.instrumentId")).alias("vendor_instrument_id"),
-                              parse_instant(F.col("e.time")).alias("time")))
-    return {"orders": headers, "order_leg": legs, "order_activity": activities,
-            "execution_leg": execution_legs}
+            .select("order_id", N.to_long(leg["legId"]).alias("leg_id"), "payload_id",
+                    "fetched_at", leg["orderLegType"].alias("order_leg_type"),
+                    leg["instrument"]["symbol"].alias("symbol"),
+                    leg["instrument"]["assetType"].alias("asset_type"),
+                    N.to_long(leg["instrument"]["instrumentId"]).alias("vendor_instrument_id"),
+                    leg["instruction"].alias("instruction"),
+                    leg["positionEffect"].alias("position_effect"),
+                    N.to_double(leg["quantity"]).alias("quantity"),
+                    leg["quantityType"].alias("quantity_type")))
+
+
+def _activities(orders: DataFrame) -> DataFrame:
+    rows = (orders.select("order_id", F.posexplode("o.orderActivityCollection").alias("at", "a"))
+            .withColumn("activity_id", N.to_long(F.col("a.activityId"))))
+    return last_of(rows, ["order_id", "activity_id"], ["at"])
+
+
+def order_activities(orders: DataFrame) -> DataFrame:
+    """What happened to each given order; the last of a repeated activity counts."""
+    a = F.col("a")
+    return _activities(orders).select(
+        "order_id", "activity_id", a["activityType"].alias("activity_type"),
+        a["executionType"].alias("execution_type"),
+        N.to_double(a["quantity"]).alias("activity_quantity"),
+        N.to_double(a["orderRemainingQuantity"]).alias("order_remaining_quantity"))
+
+
+def execution_legs(orders: DataFrame) -> DataFrame:
+    """The executions of each activity; the last of a repeated leg counts."""
+    e = F.col("e")
+    rows = (_activities(orders)
+            .select("order_id", "activity_id", F.posexplode("a.executionLegs").alias("at", "e"))
+            .withColumn("leg_id", N.to_long(e["legId"])))
+    return last_of(rows, ["order_id", "activity_id", "leg_id"], ["at"]).select(
+        "order_id", "activity_id", "leg_id", N.to_double(e["price"]).alias("price"),
+        N.to_double(e["quantity"]).alias("leg_quantity"),
+        N.to_double(e["mismarkedQuantity"]).alias("mismarked_quantity"),
+        N.to_long(e["instrumentId"]).alias("vendor_instrument_id"),
+        parse_instant(e["time"]).alias("exec_time"))
 
 
 # ------------------------------------------------------------------ load audit

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quantlake.functions.time import utc_date
-from quantlake.operators.bars import ohlcv_bars, refresh_bars, refresh_window
+from quantlake.operators.bars import ohlcv_bars, reconcile_daily_bars, refresh_bars, refresh_window
 from quantlake.operators.candles import current_candles
 from quantlake.streaming.candles import BAR_SORT
 from quantlake.sources import sinks
@@ -29,6 +29,11 @@ def ohlcv_hourly(spark: SparkSession, root: str) -> DataFrame:
     return ohlcv_bars(read_table(spark, root, "price_history"), "hour")
 
 
+def daily_bar_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Days on which vendor daily candles and bars of minute candles agree, differ or are missing."""
+    return reconcile_daily_bars(read_table(spark, root, "price_history"))
+
+
 # Stored bar tables are partitioned by the UTC date of the bucket, so a
 # refresh rewrites only the dates its window touches.
 BAR_PARTITIONS = ["bucket_date"]

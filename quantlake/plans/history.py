@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from quantlake.functions.time import epoch_millis_to_instant
 from quantlake.operators import history as H
 from quantlake.operators import ingest as I
+from quantlake.operators.candles import high_water_marks
 from quantlake.operators.dimension import coded_candles
 from quantlake.operators.tables import conform_to_table
+from quantlake.operators.views import symbol_universe
 from quantlake.plans.tables import STORE_PARTITIONS, store_candles
 from quantlake.streaming.candles import CANDLE_SORT, candle_period, read_store
 from quantlake.session import work_path
@@ -26,6 +28,8 @@ UTC = timezone.utc
 UPDATE_START = datetime(2024, 11, 20, tzinfo=UTC)
 UPDATE_END = datetime(2024, 12, 1, tzinfo=UTC)
 UPDATE_NOW = datetime(2024, 12, 1, tzinfo=UTC)
+# Range that the report on the update universe covers.
+REPORT_START, REPORT_END = datetime(2024, 9, 3, tzinfo=UTC), datetime(2024, 11, 20, tzinfo=UTC)
 # Clock for rendering default request bounds.
 EXPORT_NOW = datetime(2024, 12, 1, 0, 0, 30, tzinfo=UTC)
 # Backfills walk back from this date; daily history ends here when none is stored.
@@ -367,3 +371,17 @@ def union_candle_batches(spark: SparkSession, root: str) -> DataFrame:
     rows = coded_candles(I.ingest_candles(_t(spark, root, "landed_payloads")),
                          _t(spark, root, "instrument_master"))
     return conform_to_table(rows, PRICE_HISTORY)
+
+
+def daily_history_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Date ranges of vendor daily candles to fetch again."""
+    return H.daily_history_gaps(_t(spark, root, "price_history"))
+
+
+def universe_load_report(spark: SparkSession, root: str, start: datetime = REPORT_START,
+                         end: datetime = REPORT_END) -> DataFrame:
+    """What a minute-candle update over a range finds for every symbol of the update universe."""
+    master = _t(spark, root, "instrument_master")
+    return H.universe_load_report(symbol_universe(_t(spark, root, "watch_list"), master), master,
+                                  high_water_marks(_t(spark, root, "price_history")),
+                                  I.ingest_candles(_t(spark, root, "landed_payloads")), start, end)

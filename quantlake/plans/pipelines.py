@@ -25,6 +25,8 @@ from quantlake.operators import tables as W
 from quantlake.operators.joins import broadcast_if_small
 from quantlake.operators.candles import first_in_load, high_water_marks
 from quantlake.operators.views import symbol_universe_fallback
+from quantlake.plans.accounts import load_accounts
+from quantlake.plans.ingest import store_rejects
 from quantlake.schemas import (BALANCE_BLOCKS, BALANCE_FIELD_MAP, CANDLE_KEY, FUNDAMENTAL_HISTORY,
                                INSTRUMENT, POSITION_FIELD_MAP, PRICE_HISTORY,
                                QUOTE_HISTORY)
@@ -145,39 +147,17 @@ def market_data_update(spark: SparkSession, root: str, out: str | None = None) -
 
 # --------------------------------------------------------- account snapshot
 
-ACCOUNT_COLUMNS = ["id", "account_number", "hash_value", "account_type", "round_trips",
-                   "is_day_trader", "is_closing_only_restricted", "pfcb_flag"]
-
-
 def run_account_snapshot_load(spark: SparkSession, landed: DataFrame, master_path: str,
                               out: str) -> DataFrame:
     """Upsert accounts and held instruments, then append positions and balances.
 
-    Each load stores the whole account table as a new ``load`` of
-    ``securities_account`` and starts from the last one, so accounts keep their ids.
-
     Every account of every payload is loaded (not only the first), and the
     aggregated balance carries its account id.  Positions and balances whose
     account or instrument cannot be resolved are written to reject tables.
     """
-    accounts_path, load = f"{out}/securities_account", 1
-    headers = D.latest_rows(I.ingest_accounts(landed), ["account_number"],
-                            ["fetched_at", "payload_id", "position"])
-    if sinks.path_exists(spark, accounts_path):
-        versions = spark.read.parquet(accounts_path)
-        load = 1 + versions.agg(F.max("load")).first()[0]
-        stored = versions.where(F.col("load") == load - 1).drop("load")
-    else:
-        stored = spark.createDataFrame([], "id bigint, account_number string, hash_value string, "
-                                           "account_type string, round_trips int, "
-                                           "is_day_trader boolean, "
-                                           "is_closing_only_restricted boolean, pfcb_flag boolean")
-    accounts = D.upsert_dimension(stored, headers.where(F.col("account_number").isNotNull()),
-                                  ["account_number"], ACCOUNT_COLUMNS[2:], first_seen=None)
-    accounts = accounts.select(*ACCOUNT_COLUMNS).checkpoint(eager=True)
+    store_rejects(landed.where(F.col("dataset") == "accounts"), out)
+    accounts = load_accounts(landed, out).checkpoint(eager=True)
     n_accounts = accounts.count()
-    if n_accounts:
-        sinks.write_table(accounts.withColumn("load", F.lit(load)), accounts_path, "append", ["load"])
 
     before = _current_master(spark, master_path, out)
     held = D.latest_rows(I.instruments_from_positions(landed), D.INSTRUMENT_KEY, ["last_seen_at"])

@@ -5,7 +5,7 @@ body)``.  Bodies are parsed with a declared schema, never inferred.  Leaves
 whose vendor type wanders (numbers as text, whole-valued decimals) are
 declared as strings and converted by :mod:`quantlake.functions.numbers`.
 A body that is not valid JSON parses to nothing and is routed to the
-reject output by :func:`payload_rejects`; it never fails the batch.
+reject table (``operators.ingest.landing_rejects``); it never fails the batch.
 """
 
 from __future__ import annotations
@@ -102,18 +102,20 @@ BODY_SCHEMAS: dict[str, T.DataType] = {
     "orders": ORDERS_BODY,
 }
 
-UNPARSEABLE = "unparseable body"
+UNPARSEABLE = "unparseable"
 
 
 def is_parseable(body: str | Column = "body") -> Column:
-    """True when the body is one valid JSON document of any size.
+    """True when the body is one complete JSON value of any size.
 
-    The body is read as the element of an array, which must close right after it,
-    so trailing text is an error too.  Repeated keys are valid.
+    The body is read as a list entry with another entry behind it, which must be
+    the second, and as a list in an object with a field behind it, which must still
+    be found.  So several values and trailing text are errors.  Repeated keys are valid.
     """
     b = F.col(body) if isinstance(body, str) else body
-    whole = F.get_json_object(F.concat(F.lit("["), b, F.lit("]")), "$").isNotNull()
-    return whole & F.coalesce(F.length(F.trim(b)) > 0, F.lit(False))
+    alone = F.json_array_length(F.concat(F.lit("["), b, F.lit(",1]"))) == 2
+    ends = F.get_json_object(F.concat(F.lit('{"body":['), b, F.lit('],"end":1}')), "$.end").isNotNull()
+    return F.coalesce(alone & ends, F.lit(False))
 
 
 def parsed_payloads(landed: DataFrame, dataset: str) -> DataFrame:
@@ -125,13 +127,3 @@ def parsed_payloads(landed: DataFrame, dataset: str) -> DataFrame:
     return (landed.where((F.col("dataset") == dataset) & is_parseable("body"))
             .select("payload_id", "fetched_at", "request_params",
                     F.from_json("body", BODY_SCHEMAS[dataset]).alias("doc")))
-
-
-def payload_rejects(landed: DataFrame, dataset: str | None = None) -> DataFrame:
-    """Landings whose body is not valid JSON, with the reason."""
-    cond = ~is_parseable("body")
-    if dataset is not None:
-        cond = cond & (F.col("dataset") == dataset)
-    return landed.where(cond).select("payload_id", "dataset", "fetched_at",
-                                     F.lit(UNPARSEABLE).alias("reason"))
-

@@ -51,6 +51,21 @@ def write_table(df: DataFrame, path: str, mode: str = "append",
     writer.parquet(path)
 
 
+def append_new(rows: DataFrame, path: str, keys: list[str]) -> None:
+    """Append those rows whose keys the table at ``path`` lacks, so a rerun adds nothing.
+
+    Null keys equal each other.
+    """
+    spark = rows.sparkSession
+    if path_exists(spark, path):
+        stored = spark.read.schema(rows.schema).parquet(path).select(*[F.col(k).alias(f"_{k}") for k in keys])
+        same = F.lit(True)
+        for k in keys:
+            same = same & F.col(k).eqNullSafe(F.col(f"_{k}"))
+        rows = rows.join(stored, same, "left_anti")
+    write_table(rows, path)
+
+
 def _sorted(df: DataFrame, partition_by: list[str] | None, sort_by: list[str] | None) -> DataFrame:
     if not sort_by:
         return df

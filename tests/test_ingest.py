@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from quantlake.operators import ingest as I
 from quantlake.schemas import LANDED_PAYLOADS
-from quantlake.sources.payloads import payload_rejects
 from quantlake.sources.tables import read_table
 from tests import payload_oracle as O
 from tests.oracle import assert_same_rows
@@ -136,10 +135,9 @@ def test_made_up_landings_give_expected_details(odd_landed):
     inst = {r.symbol: r for r in I.ingest_instruments(odd_landed).collect()}
     assert set(inst) == {"AAA", "CCC"}
     assert inst["AAA"].description == "  padded\t"
-    rejected = I.instrument_item_rejects(odd_landed).collect()
-    assert sorted(r.position for r in rejected) == [1, 2]
-    bad = {r.payload_id for r in payload_rejects(odd_landed).collect()}
-    assert bad == {901, 904}
+    rejected = I.landing_rejects(odd_landed).collect()
+    assert sorted(r.item_position for r in rejected if r.reason == "missing_key") == [1, 2]
+    assert {r.payload_id for r in rejected if r.reason == "unparseable"} == {901, 904}
     f = I.ingest_fundamentals(odd_landed).collect()
     assert [r.symbol for r in f] == ["CCC"]
     assert f[0].avg_10_days_volume == 3296431 and f[0].avg_1_day_volume is None
@@ -196,9 +194,11 @@ def test_load_audit_marks_unparseable_bodies(odd_landed):
     assert params["frequency"] == "5"
 
 
-def test_normalized_orders_have_no_python_udf(spark, root):
-    landed = read_table(spark, root, "landed_payloads")
-    for name, df in I.normalize_orders(landed).items():
+def test_order_tables_have_no_python_udf(spark, root):
+    orders = I.landed_orders(read_table(spark, root, "landed_payloads"))
+    tables = {"headers": I.order_headers(orders), "legs": I.order_legs(orders),
+              "activities": I.order_activities(orders), "executions": I.execution_legs(orders)}
+    for name, df in tables.items():
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "PythonUDF" not in plan and "BatchEvalPython" not in plan, name
         assert df.where(F.col(df.columns[0]).isNull()).count() == 0, name

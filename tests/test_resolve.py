@@ -87,7 +87,7 @@ def test_orders_filtered_by_entered_time(spark, root):
 
 
 def test_order_legs_keep_unknown_instruments(spark, root):
-    legs = I.normalize_orders(read_table(spark, root, "landed_payloads"))["order_leg"]
+    legs = I.order_legs(I.landed_orders(read_table(spark, root, "landed_payloads")))
     assert ingest.normalize_orders(spark, root).count() == legs.count()
 
 

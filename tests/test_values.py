@@ -20,8 +20,8 @@ def values(spark, texts, expression):
 
 def test_bodies_are_valid_whatever_their_size_and_keys(spark):
     large = json.dumps({"items": ["x" * 1000] * 20_000})
-    bodies = ['{"a": 1}', '{"a": 1, "a": 2}', large, " [] ", '{"a": 1', '{"a": 1} x', '{"a": 1}}', "{} {}", "", None]
-    assert values(spark, bodies, is_parseable) == [True] * 4 + [False] * 5 + [values(spark, [None], is_parseable)[0]]
+    bodies = ['{"a": 1}', '{"a": 1, "a": 2}', large, " [] ", '{"a": 1', '{"a": 1} x', '{"a": 1}}', "{} {}", "{}, {}", "{}] x", "", None]
+    assert values(spark, bodies, is_parseable) == [True] * 4 + [False] * 7 + [values(spark, [None], is_parseable)[0]]
     assert not values(spark, [None], is_parseable)[0]
 
 
