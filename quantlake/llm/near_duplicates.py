@@ -23,6 +23,8 @@ from quantlake.session import checkpoint_root
 PHRASE_WORDS = 5
 SKETCHES = 16
 SIMILARITY = 0.8
+BAG_CELLS = 256
+BLOCK_TEXTS = 250                # texts compared with each other in one piece
 _POSITION_BITS = np.uint64(28)
 
 
@@ -71,11 +73,12 @@ def _sketch(hashes: np.ndarray, rows: np.ndarray, functions: int) -> tuple[np.nd
 
 
 def sketches(documents: DataFrame, functions: int = SKETCHES) -> DataFrame:
-    """``doc_id``, a 128-bit ``content`` key, ``n_words`` and ``sketch`` of each document.
+    """``doc_id``, a 128-bit ``content`` key, ``n_words``, ``sketch`` and ``bag`` of each document.
 
     Documents of the same words in the same order have the same key, whatever
     their case and punctuation.  Texts without a word are keyed by their bytes and
-    have no sketch; null texts are left out.
+    have no sketch; null texts are left out.  The bag counts the words in each of
+    ``BAG_CELLS`` cells, up to 255.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -94,24 +97,26 @@ def sketches(documents: DataFrame, functions: int = SKETCHES) -> DataFrame:
                         spread = mix(hashes + mix((2 * place + k + 1).astype(np.uint64)))
                         content[filled, k] = np.add.reduceat(spread, rows[filled])
                 counts = np.diff(rows)
+                cells = np.repeat(np.arange(n), counts) * BAG_CELLS + (hashes % np.uint64(BAG_CELLS)).astype(np.int64)
+                bags = np.minimum(np.bincount(cells, minlength=n * BAG_CELLS), 255).astype(np.uint8)
                 ends = np.concatenate(([0], np.cumsum(np.where(counts > 0, functions, 0)))).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([
                     ids.slice(row, n), pa.array(content[:, 0].view(np.int64)),
                     pa.array(content[:, 1].view(np.int64)), pa.array(counts.astype(np.int64)),
-                    pa.ListArray.from_arrays(pa.array(ends), pa.array(sketch[filled].ravel()))],
-                    ["doc_id", "h1", "h2", "n_words", "sketch"])
+                    pa.ListArray.from_arrays(pa.array(ends), pa.array(sketch[filled].ravel())),
+                    pa.array([b.tobytes() for b in bags.reshape(n, BAG_CELLS)], pa.binary())],
+                    ["doc_id", "h1", "h2", "n_words", "sketch", "bag"])
 
-    schema = "doc_id long, h1 long, h2 long, n_words long, sketch array<long>"
+    schema = "doc_id long, h1 long, h2 long, n_words long, sketch array<long>, bag binary"
     rows = documents.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
     return rows.mapInArrow(encode, schema)
 
 
-def candidates(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Pairs ``(a, b)`` of texts that agree on a sketch function, with how often.
+def sketch_groups(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """Groups ``(f, hash, step)`` of texts that agree on a sketch function, a row for each text in each.
 
-    A group of texts that agree is linked as a star to its first text by id, not
-    as all pairs.  Groups are split by length, in steps as wide as the similarity
-    allows and overlapping by one, so that the first text is one the others can match.
+    Groups are split by length, in steps as wide as the similarity allows and
+    overlapping by one.  ``first`` is the group's first text by id.
     """
     step = F.floor(F.log("n_words") / -np.log(similarity)).cast("int")
     agree = (texts.where("n_words > 0")
@@ -119,13 +124,55 @@ def candidates(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
              .select("doc_id", "n_words", "f", "hash", F.explode(F.array("step", F.col("step") + 1)).alias("step")))
     first = (agree.groupBy("f", "hash", "step")
              .agg(F.min(F.struct("doc_id", "n_words")).alias("first"), F.count("*").alias("n")).where("n > 1"))
-    return (agree.join(first.drop("n"), ["f", "hash", "step"])
-            .where(F.col("doc_id") != F.col("first.doc_id"))
-            .where(F.least("n_words", "first.n_words") >= similarity * F.greatest("n_words", "first.n_words"))
+    return agree.join(first.drop("n"), ["f", "hash", "step"]).where(F.col("doc_id") != F.col("first.doc_id"))
+
+
+def candidates(groups: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """Pairs ``(a, b)`` of each group's first text and its others, with how often they agree."""
+    return (groups.where(F.least("n_words", "first.n_words") >= similarity * F.greatest("n_words", "first.n_words"))
             .groupBy(F.col("first.doc_id").alias("a"), F.col("doc_id").alias("b"))
             .agg(F.countDistinct("f").alias("agreeing")))
 
 
+def further_candidates(groups: DataFrame, texts: DataFrame, parts: DataFrame,
+                       similarity: float = SIMILARITY) -> DataFrame:
+    """Pairs of a group's other texts that ``parts`` doesn't connect and that can be similar.
+
+    An edit moves at most two words between the cells of a bag, so texts whose bags
+    differ by more than the allowed edits need no alignment.  Large groups are
+    compared block by block.
+    """
+    group = ["f", "hash", "step"]
+    members = (groups.select("doc_id", *group)
+               .join(parts.withColumnsRenamed({"node": "doc_id", "component": "part"}), "doc_id", "left")
+               .withColumn("part", F.coalesce("part", "doc_id")))
+    divided = (members.groupBy(group).agg(F.count("*").alias("n"), F.min("part").alias("low"), F.max("part").alias("high"))
+               .where("low < high").select(*group, F.ceil(F.col("n") / BLOCK_TEXTS).alias("blocks")))
+    rows = (members.join(divided, group).join(texts.select("doc_id", "n_words", "bag"), "doc_id")
+            .withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .select(*group, F.least("block", "other").alias("p"), F.greatest("block", "other").alias("q"),
+                    "block", "doc_id", "part", "n_words", "bag"))
+
+    def compare(table: pa.Table) -> pa.Table:
+        p, q, block, ids, part, words = (table[c].to_numpy() for c in ("p", "q", "block", "doc_id", "part", "n_words"))
+        bags = np.frombuffer(b"".join(table["bag"].to_pylist()), np.uint8).reshape(-1, BAG_CELLS).astype(np.int16)
+        pairs = [np.zeros((0, 2), np.int64)]
+        for i in np.flatnonzero(block == p):
+            longest = np.maximum(words, words[i])
+            # of a block with itself, each pair once
+            at = np.flatnonzero(((ids > ids[i]) if p[i] == q[i] else (block == q)) & (part != part[i])
+                                & (np.minimum(words, words[i]) >= similarity * longest))
+            moved = np.abs(bags[at] - bags[i]).sum(1) + np.abs(words[at] - words[i])
+            at = at[moved <= 2 * ((1 - similarity) * longest[at] + 1e-9).astype(np.int64)]
+            pairs.append(np.stack([np.minimum(ids[at], ids[i]), np.maximum(ids[at], ids[i])], 1))
+        a, b = np.concatenate(pairs).T
+        return pa.table({"a": pa.array(a), "b": pa.array(b)})
+
+    return (rows.groupBy(*group, "p", "q").applyInArrow(compare, "a long, b long")
+            .groupBy("a", "b").agg(F.count("*").alias("agreeing")))
+
+
 def similar(pairs: DataFrame, documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Those pairs ``(a, b)`` whose texts keep ``similarity`` of the longer one's words aligned."""
     texts = documents.select("doc_id", "text")
@@ -157,6 +204,21 @@ def similar(pairs: DataFrame, documents: DataFrame, similarity: float = SIMILARI
     return both.where(aligned("text_a", "text_b")).select("a", "b")
 
 
+def add_links(links: DataFrame, pairs: DataFrame, documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """``links`` with the similar ones of ``pairs``, as far as they are needed to connect their texts.
+
+    One pair for each text is aligned first; pairs that its links already connect are not.
+    """
+    best = pairs.groupBy("b").agg(F.max_by("a", F.struct("agreeing", -F.col("a"))).alias("a"))
+    links = links.unionByName(similar(best, documents, similarity)).checkpoint()
+    parts = connected_components(links)
+    rest = (pairs.join(best, ["a", "b"], "left_anti")
+            .join(parts.withColumnsRenamed({"node": "a", "component": "part_a"}), "a", "left")
+            .join(parts.withColumnsRenamed({"node": "b", "component": "part_b"}), "b", "left")
+            .where(~F.coalesce(F.col("part_a") == F.col("part_b"), F.lit(False))).select("a", "b"))
+    return links.unionByName(similar(rest, documents, similarity)).checkpoint()
+
+
 def duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``doc_id``, ``class_id`` and ``exact`` for every document that has an id.
 
@@ -169,17 +231,14 @@ def duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY) -> D
     keyed = sketches(documents).checkpoint()
     # written, so that the join back to a text with very many copies can be split
     texts = (keyed.groupBy("h1", "h2", "n_words")
-             .agg(F.min_by("sketch", "doc_id").alias("sketch"), F.min("doc_id").alias("doc_id")).checkpoint())
-    pairs = candidates(texts, similarity).checkpoint()
-    # one pair for each text first; pairs that its links already connect need no alignment
-    best = pairs.groupBy("b").agg(F.max_by("a", F.struct("agreeing", -F.col("a"))).alias("a"))
-    links = similar(best, documents, similarity).checkpoint()
-    parts = connected_components(links)
-    rest = (pairs.join(best, ["a", "b"], "left_anti")
-            .join(parts.withColumnsRenamed({"node": "a", "component": "part_a"}), "a", "left")
-            .join(parts.withColumnsRenamed({"node": "b", "component": "part_b"}), "b", "left")
-            .where(~F.coalesce(F.col("part_a") == F.col("part_b"), F.lit(False))).select("a", "b"))
-    parts = connected_components(links.unionByName(similar(rest, documents, similarity)))
+             .agg(F.min_by("sketch", "doc_id").alias("sketch"), F.min_by("bag", "doc_id").alias("bag"),
+                  F.min("doc_id").alias("doc_id")).checkpoint())
+    groups = sketch_groups(texts, similarity).checkpoint()
+    pairs = candidates(groups, similarity).checkpoint()
+    links = add_links(pairs.select("a", "b").limit(0), pairs, documents, similarity)
+    # texts can match each other though their group's first text matches only one of them, or none
+    further = further_candidates(groups, texts, connected_components(links), similarity).checkpoint()
+    parts = connected_components(add_links(links, further, documents, similarity))
     members = keyed.join(texts.select("h1", "h2", "n_words", F.col("doc_id").alias("node")), ["h1", "h2", "n_words"])
     return (members.join(parts, "node", "left")
             .select("doc_id", F.coalesce("component", "node").alias("class_id"),

@@ -86,6 +86,15 @@ def test_near_duplicates_follow_edits_not_order(spark):
     assert found == {0: 0, 1: 0, 2: 0, 3: 3, 4: 4, 5: 5, 6: 6, 7: 7, 8: 8, 9: 8, 10: 8, 11: 11, 12: 11, 13: 13, 14: 13}
 
 
+@pytest.mark.parametrize("block", [2, 250])
+def test_versions_meet_though_the_first_is_too_short(spark, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", block)
+    # each text grows twice; the last version is similar to the second only
+    texts = [" ".join(prose(seed, 140)[:n]) for seed in range(60) for n in (109, 118, 140)]
+    found = near_duplicates.duplicate_classes(table(spark, texts)).collect()
+    assert {r.doc_id: r.class_id for r in found} == {i: i - i % 3 for i in range(180)}
+
+
 def test_one_document_of_each_class_stays(spark):
     texts = table(spark, [" ".join(prose(1))] * 3 + [" ".join(prose(2)), None])
     kept = near_duplicates.keep_first_copies(texts)
