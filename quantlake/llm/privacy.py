@@ -15,22 +15,35 @@ from quantlake.session import checkpoint_root
 MALE = "Mr|Mister|Sir|Herr|Herrn|Monsieur|Señor|Sr|Don|Signor|господин|г-н|κύριος"
 FEMALE = "Mrs|Ms|Miss|Madam|Frau|Madame|Mme|Señora|Señorita|Sra|Doña|Signora|госпожа|г-жа|κυρία"
 
-_NAME = r"\p{Lu}[\p{L}\p{M}'’\-]{0,40}"
+# an apostrophe or hyphen joins two parts of a name, but a possessive s is no part of it
+_REST = r"(?:[\p{L}\p{M}]|['’](?=\p{L})(?!s(?!\p{L}))|-(?=\p{Lu}))"
+_NAME = rf"\p{{Lu}}{_REST}{{0,40}}+"
 _EMAIL = r"(?<![\p{L}\p{N}._%+\-])[\p{L}\p{N}._%+\-]++@[\p{L}\p{N}\-]++(?:\.[\p{L}\p{N}\-]++)+"
 _ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
 _SECRET = r"(?<![\p{L}\p{N}])(?:[0-9a-fA-F]{32,}+|(?:AKIA|gh[a-z]_|sk-)[A-Za-z0-9]{16,}+)(?![\p{L}\p{N}])"
 _PHONE = (r"(?<![\p{L}\p{N}])(?:\+\d{1,3}[^\p{L}\p{N}(]{0,5})?\(\d{2,4}\)[^\p{L}\p{N}]{0,5}\d{3,4}[ .\-]?\d{3,4}(?!\d)"
-          r"|(?<![\p{L}\p{N}])\+\d{1,3}(?:[ .\-]?\d{2,4}){2,5}(?!\d)|(?<![\d\-])\d{3}-\d{3}-\d{4}(?![\d\-])")
+          r"|(?<![\p{L}\p{N}])\+\d{1,3}(?:[ .\-]?\d{2,4}){2,5}(?!\d)|(?<![\d\-])(?<!\d\.)\d{3}(?<mark>[ .\-])\d{3}\k<mark>\d{4}(?![\d\-])")
 _NUMBER = r"(?<!\d)(?:\d{4}(?<gap>[ \-])\d{4}\k<gap>\d{4}\k<gap>\d{4}|\d{3}-\d{2}-\d{4}|\d{9,19})(?!\d)"
 
 
-def _called(titles: str, more: str = "") -> str:
-    return rf"(?=\p{{Lu}})(?<=(?<![\p{{L}}\p{{N}}])(?:{titles})\.?\s{more}){_NAME}"
+_INITIAL = r"\p{Lu}\.\s?"
 
 
-_GIVEN = r"(?=\s\p{Lu}\p{L})"
-_PERSON = _called(f"{MALE}|{FEMALE}", r"(?:\p{Lu}[\p{L}\p{M}'’\-]{0,40}\s)?")
-PATTERN = "|".join((_EMAIL, _SECRET, _ADDRESS, _PHONE, _NUMBER, _PERSON))
+def _called(titles: str) -> str:
+    """The first name after one of the titles."""
+    return rf"(?=\p{{Lu}})(?<=(?<![\p{{L}}\p{{N}}])(?:{titles})\.?\s){_NAME}"
+
+
+_GIVEN = r"(?=\s\p{Lu}[\p{L}.])"
+# all names and initials after a title, as one group
+_PERSON = (rf"(?<![\p{{L}}\p{{N}}])(?:{MALE}|{FEMALE})\.?\s(?:(?:Dr|Prof)\.?\s)*+"
+           rf"((?:{_INITIAL}){{0,4}}{_NAME}(?:\h(?:{_INITIAL}){{0,4}}{_NAME}){{0,5}})")
+_DATA = "|".join((_EMAIL, _SECRET, _ADDRESS, _PHONE, _NUMBER))
+PATTERN = f"{_DATA}|{_PERSON}"
+# where a name may stand: any capitalised word, but a single letter only as an initial or after a title
+_MENTION = (rf"(?<![\p{{L}}\p{{M}}\p{{N}}])\p{{Lu}}(?:{_REST}{{1,40}}+|(?=\.\s?\p{{Lu}})"
+            rf"|(?<=(?:{MALE}|{FEMALE})\.?\s\p{{Lu}})(?!\p{{L}}))")
+_PLACES = f"{_DATA}|{_MENTION}"
 _INITIALS = "".join(sorted({title[0] for title in f"{MALE}|{FEMALE}".split("|")}))
 
 _SYLLABLES = {
@@ -55,7 +68,7 @@ def kind_of(value: Column) -> Column:
     return (F.when(value.contains("@"), "email").when(value.rlike(r"^\d{1,3}(\.\d{1,3}){3}$"), "address")
             .when(value.rlike(r"^\p{Lu}[\p{L}\p{M}'’\-]*$") & ~value.rlike(r"^[0-9A-F]{32,}$"), "name")
             .when(value.rlike(r"^[0-9a-fA-F]{32,}$"), "hex").when(value.rlike(r"^[A-Za-z]"), "secret")
-            .when(value.rlike(r"^[+(]|^\d{3}-\d{3}-"), "phone").otherwise("number"))
+            .when(value.rlike(r"^[+(]|^\d{3}[ .\-]\d{3}[ .\-]\d{4}$"), "phone").otherwise("number"))
 
 
 def _draw(stream: Column, i: Column | int) -> Column:
@@ -151,14 +164,15 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     """The documents with surrogates in ``text``; rows and other columns unchanged.
 
     Replaced are email and IP addresses, phone, card and other long numbers,
-    secrets, and names that follow a title, whose gender they keep.  Null and empty
-    texts stay as they are.  Only texts with personal data are shuffled.
+    secrets, and names that follow a title, whose gender they keep, also where the
+    text has them without the title.  Null and empty texts stay as they are.  Only texts with personal data are shuffled.
     """
     checkpoint_root(documents.sparkSession)
-    pattern = F.lit(PATTERN)
     text = F.col("text")
     found = has_personal_data(text)
-    hits = F.regexp_extract_all(text, pattern, F.lit(0))
+    names = F.flatten(F.transform(F.regexp_extract_all(text, F.lit(_PERSON), F.lit(1)),
+                                  lambda run: F.regexp_extract_all(run, F.lit(_NAME), F.lit(0))))
+    hits = F.concat(F.regexp_extract_all(text, F.lit(_DATA), F.lit(0)), names)
     typed = lambda titles, kind: F.transform(F.regexp_extract_all(text, F.lit(_called(titles) + _GIVEN), F.lit(0)),
                                              lambda v: F.struct(v.alias("value"), F.lit(kind).alias("kind")))
     # what a text needs depends on the text alone, so copies of it share one entry
@@ -170,7 +184,7 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     maps = (uses.select("key", "value").distinct().join(given, "value")
             .groupBy("key").agg(F.map_from_entries(F.collect_list(F.struct("value", "surrogate"))).alias("new")))
     # the row travels as one value, so its column names can't clash with those made here
-    pieces = F.zip_with(F.split("row.text", PATTERN, -1), F.regexp_extract_all("row.text", pattern, F.lit(0)),
+    pieces = F.zip_with(F.split("row.text", _PLACES, -1), F.regexp_extract_all("row.text", F.lit(_PLACES), F.lit(0)),
                         lambda piece, hit: F.concat(piece, F.coalesce(F.col("new")[hit], hit, F.lit(""))))
     changed = (documents.where(found).select(F.xxhash64("text").alias("key"), F.struct("*").alias("row"))
                .join(maps, "key").select(*[F.array_join(pieces, "").alias(c) if c == "text" else F.col("row")[c].alias(c)

@@ -74,6 +74,18 @@ def test_surrogates_keep_format_and_identity(spark):
     assert "+1 (" in people
 
 
+def test_names_are_replaced_wherever_the_text_has_them(spark):
+    # people and numbers are made up
+    texts = ["Mr John Smith came. Smith said A man saw Smith's dog. I agree.", "Mr. J. Kowalsky and Mr John Paul Brown-Lee left.",
+             "Call 555 123 4567 or 555.123.4568 now.", "Smith is a common name, said Mrs Dr. Anna O'Neil. Anna left."]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = [r.text for r in privacy.replace_personal_data(rows, "key").orderBy("doc_id").collect()]
+    words = got[0].replace(".", "").replace("'s", "").split()
+    assert words[2] == words[4] == words[9] != "Smith" and got[0].endswith("'s dog. I agree.") and " said A man saw " in got[0]
+    assert not any(x in " ".join(got[:3]) for x in ("John", "Paul", "Smith", "J. ", "Kowalsky", "Brown", "Lee", "123", "456"))
+    assert got[3].startswith("Smith is a common name, said Mrs Dr. ") and "Anna" not in got[3] and "Neil" not in got[3]
+
+
 def test_coinciding_surrogates_are_drawn_again(spark):
     values = spark.createDataFrame([(f"{a}{b}@x.io", "email") for a in "abcdefghij" for b in "abcdefghij"],
                                    "value string, kind string")
