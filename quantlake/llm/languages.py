@@ -20,7 +20,6 @@ from quantlake.llm.text import text_slices
 
 GRAM_BITS = 15
 TRAINING_DOCUMENTS = 1000        # of each language
-MOST_LANGUAGES = 3
 PENALTY = 4.0                    # for each added language, times the log of the number of trigrams
 STEPS = 12
 UNKNOWN = "und"
@@ -93,27 +92,40 @@ def _mixtures(p: np.ndarray, count: np.ndarray, owner: np.ndarray, n: int) -> tu
     shares = np.zeros((n, p.shape[1]))
     if not len(filled):
         return shares, total > 0
-    first = np.searchsorted(owner, filled)
-    entry = np.repeat(np.arange(len(filled)), np.diff(np.append(first, len(owner))))
-    size, weight = total[filled][:, None], count[:, None]
-
-    def estimate(allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    lengths = np.diff(np.append(np.searchsorted(owner, filled), len(owner)))
+    size = total[filled]
+
+    def estimate(allowed: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For some rows: shares, their log-likelihood, and a bound on that of any other shares."""
+        at = np.flatnonzero(np.repeat(np.isin(np.arange(len(filled)), rows), lengths))
+        entry = np.repeat(np.arange(len(rows)), lengths[rows])
+        first = np.cumsum(lengths[rows]) - lengths[rows]
+        q, weight = p[at], count[at][:, None]
         pi = allowed / allowed.sum(1, keepdims=True)
         for _ in range(STEPS if allowed.sum(1).max() > 1 else 0):
-            part = pi[entry] * p
+            part = pi[entry] * q
             part *= weight / part.sum(1, keepdims=True)
-            pi = np.add.reduceat(part, first) / size
-        return pi, np.add.reduceat(count * np.log((pi[entry] * p).sum(1)), first)
-
-    rank = np.argsort(np.argsort(-estimate(np.ones((len(filled), p.shape[1])))[0], 1, kind="stable"), 1)
-    best, score = estimate((rank < 1).astype(float))
-    for k in range(2, min(MOST_LANGUAGES, p.shape[1]) + 1):
-        pi, likelihood = estimate((rank < k).astype(float))
-        likelihood = likelihood - PENALTY * (k - 1) * np.log(size[:, 0] + 1)
-        better = likelihood > score
-        best[better], score[better] = pi[better], likelihood[better]
-        if not better.any():
+            pi = np.add.reduceat(part, first) / size[rows][:, None]
+        mixed = (pi[entry] * q).sum(1)
+        likelihood = np.add.reduceat(count[at] * np.log(mixed), first)
+        # the likelihood is concave, so it lies below its tangent
+        slope = np.add.reduceat(q * (weight / mixed[:, None]), first).max(1)
+        return pi, likelihood, likelihood + slope - size[rows]
+
+    rows = np.arange(len(filled))
+    pi, _, most = estimate(np.ones((len(filled), p.shape[1])), rows)
+    rank = np.argsort(np.argsort(-pi, 1, kind="stable"), 1)
+    best, score, _ = estimate((rank < 1).astype(float), rows)
+    for k in range(2, p.shape[1] + 1):
+        penalty = PENALTY * (k - 1) * np.log(size + 1)
+        # a row is done when no further language can make up for the penalty
+        rows = np.flatnonzero(most - penalty > score)
+        if not len(rows):
             break
+        pi, likelihood, _ = estimate((rank[rows] < k).astype(float), rows)
+        likelihood -= penalty[rows]
+        better = likelihood > score[rows]
+        best[rows[better]], score[rows[better]] = pi[better], likelihood[better]
     shares[filled] = best
     return shares, total > 0
 

@@ -163,6 +163,18 @@ def test_languages_of_mixed_and_letterless_texts(spark):
     assert set(got[1]) == {"aa", "bb"} and abs(got[1]["aa"] - 2 / 3) < 0.05
 
 
+def test_every_language_of_a_text_is_found(spark):
+    alphabets = ["abcd", "efgh", "ijkl", "mnop", "qrst"]
+    draw = random.Random(6)
+    write = lambda i: " ".join("".join(draw.choices(alphabets[i], k=5)) for _ in range(60))
+    rows = [(i, write(i % 5), f"l{i % 5}") for i in range(50)]
+    model = languages.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    texts = [" ".join(map(write, range(5))), write(2)]
+    mixed, plain = [r[0] for r in table(spark, texts).coalesce(1).orderBy("doc_id")
+                    .select(languages.language_shares(F.col("text"), model)).collect()]
+    assert len(mixed) == 5 and all(abs(share - 0.2) < 0.02 for share in mixed.values()) and list(plain) == ["l2"]
+
+
 @pytest.mark.parametrize("where", ["root", "odd_root"])
 def test_token_counts_equal_the_tokenizer(spark, where, request):
     import os
