@@ -13,17 +13,21 @@ from pyspark.sql import functions as F
 from quantlake.session import checkpoint_root
 
 MALE = "Mr|Mister|Sir|Herr|Herrn|Monsieur|Señor|Sr|Don|Signor|господин|г-н|κύριος"
+NEUTRAL = "Dr|Doctor|Doktor|Prof|Professor"
 FEMALE = "Mrs|Ms|Miss|Madam|Frau|Madame|Mme|Señora|Señorita|Sra|Doña|Signora|госпожа|г-жа|κυρία"
 
 # an apostrophe or hyphen joins two parts of a name, but a possessive s is no part of it
 _REST = r"(?:[\p{L}\p{M}]|['’](?=\p{L})(?!s(?!\p{L}))|-(?=\p{Lu}))"
 _NAME = rf"\p{{Lu}}{_REST}{{0,40}}+"
 _EMAIL = r"(?<![\p{L}\p{N}._%+\-])[\p{L}\p{N}._%+\-]++@[\p{L}\p{N}\-]++(?:\.[\p{L}\p{N}\-]++)+"
-_ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
+_ADDRESS = (r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
+            r"|(?<![\p{L}\p{N}:])(?:(?:[0-9a-fA-F]{1,4}:){7}|(?:[0-9a-fA-F]{1,4}:){1,6}(?::[0-9a-fA-F]{1,4}){0,5}:)"
+            r"[0-9a-fA-F]{1,4}(?![\p{L}\p{N}:])")
 _SECRET = r"(?<![\p{L}\p{N}])(?:[0-9a-fA-F]{32,}+|(?:AKIA|gh[a-z]_|sk-)[A-Za-z0-9]{16,}+)(?![\p{L}\p{N}])"
 _PHONE = (r"(?<![\p{L}\p{N}])(?:\+\d{1,3}[^\p{L}\p{N}(]{0,5})?\(\d{2,4}\)[^\p{L}\p{N}]{0,5}\d{3,4}[ .\-]?\d{3,4}(?!\d)"
-          r"|(?<![\p{L}\p{N}])\+\d{1,3}(?:[ .\-]?\d{2,4}){2,5}(?!\d)|(?<![\d\-])(?<!\d\.)\d{3}(?<mark>[ .\-])\d{3}\k<mark>\d{4}(?![\d\-])")
-_NUMBER = r"(?<!\d)(?:\d{4}(?<gap>[ \-])\d{4}\k<gap>\d{4}\k<gap>\d{4}|\d{3}-\d{2}-\d{4}|\d{9,19})(?!\d)"
+          r"|(?<![\p{L}\p{N}])\+\d{1,3}(?:[ .\-]?\d{2,4}){2,5}(?!\d)|(?<![\d\-])(?<!\d\.)\d{3}(?<mark>[ .\-])\d{3}\k<mark>\d{4}(?![\d\-])"
+          r"|(?<![\p{L}\p{N}.,\-])0\d(?:[ .]\d{2}){4}(?!\d)|(?<![\p{L}\p{N}.,\-])0\d{2,4}[ /]\d{5,8}(?!\d)")
+_NUMBER = r"(?<!\d)(?:\d{4}(?<gap>[ \-])\d{4}\k<gap>\d{4}\k<gap>\d{4}|\d{4}(?<part>[ \-])\d{6}\k<part>\d{5}|\d{3}-\d{2}-\d{4}|\d{9,19})(?!\d)"
 
 
 _INITIAL = r"\p{Lu}\.\s?"
@@ -36,19 +40,20 @@ def _called(titles: str) -> str:
 
 _GIVEN = r"(?=\s\p{Lu}[\p{L}.])"
 # all names and initials after a title, as one group
-_PERSON = (rf"(?<![\p{{L}}\p{{N}}])(?:{MALE}|{FEMALE})\.?\s(?:(?:Dr|Prof)\.?\s)*+"
+_PERSON = (rf"(?<![\p{{L}}\p{{N}}])(?:{MALE}|{FEMALE}|{NEUTRAL})\.?\s(?:(?:{NEUTRAL})\.?\s)*+"
            rf"((?:{_INITIAL}){{0,4}}{_NAME}(?:\h(?:{_INITIAL}){{0,4}}{_NAME}){{0,5}})")
 _DATA = "|".join((_EMAIL, _SECRET, _ADDRESS, _PHONE, _NUMBER))
 PATTERN = f"{_DATA}|{_PERSON}"
 # where a name may stand: any capitalised word, but a single letter only as an initial or after a title
 _MENTION = (rf"(?<![\p{{L}}\p{{M}}\p{{N}}])\p{{Lu}}(?:{_REST}{{1,40}}+|(?=\.\s?\p{{Lu}})"
-            rf"|(?<=(?:{MALE}|{FEMALE})\.?\s\p{{Lu}})(?!\p{{L}}))")
+            rf"|(?<=(?:{MALE}|{FEMALE}|{NEUTRAL})\.?\s\p{{Lu}})(?!\p{{L}}))")
 _PLACES = f"{_DATA}|{_MENTION}"
-_INITIALS = "".join(sorted({title[0] for title in f"{MALE}|{FEMALE}".split("|")}))
+_INITIALS = "".join(sorted({title[0] for title in f"{MALE}|{FEMALE}|{NEUTRAL}".split("|")}))
 
 _SYLLABLES = {
     "latin": ("ba de fi go ka le mi no ra se ti vo za lu ne ri", "n r s l", "a ia ina ella", "berg son well ton"),
     "cyrillic": ("ба де фи го ка ле ми но ра се ти во за лу не ри", "н р с л", "а ия ина елла", "енко чук ман вич"),
+    "armenian": ("բա դե ֆի գո կա լե մի նո րա սե տի վո զա լու նե րի", "ն ր ս լ", "ա իա ինա ելա", "յան ունի ենց ուկ"),
     "greek": ("βα δε φι γο κα λε μι νο ρα σε τι βο ζα λου νε ρι", "ς ν ρ λ", "α ια ινα ελλα", "ιδης ακης πουλος ου"),
 }
 
@@ -59,16 +64,17 @@ def has_personal_data(text: Column) -> Column:
     Simple searches for what every match contains spare most texts the full pattern.
     """
     titled = (text.rlike(rf"[{_INITIALS}][\p{{L}}\-]{{1,9}}\.?\s\p{{Lu}}")
-              & text.rlike(rf"[{_INITIALS}](?<=(?={MALE}|{FEMALE}).)[\p{{L}}\-]+\.?\s\p{{Lu}}"))
-    return F.coalesce((text.rlike(r"[\d@]") | titled) & text.rlike(PATTERN), F.lit(False))
+              & text.rlike(rf"[{_INITIALS}](?<=(?={MALE}|{FEMALE}|{NEUTRAL}).)[\p{{L}}\-]+\.?\s\p{{Lu}}"))
+    return F.coalesce((text.rlike(r"[\d@]|sk-|AKIA|gh[a-z]_|::") | titled) & text.rlike(PATTERN), F.lit(False))
 
 
 def kind_of(value: Column) -> Column:
     """The type of a found value, by its format."""
     return (F.when(value.contains("@"), "email").when(value.rlike(r"^\d{1,3}(\.\d{1,3}){3}$"), "address")
+            .when(value.rlike(r"^[0-9a-fA-F:]*::?[0-9a-fA-F:]*$"), "hex")
             .when(value.rlike(r"^\p{Lu}[\p{L}\p{M}'’\-]*$") & ~value.rlike(r"^[0-9A-F]{32,}$"), "name")
             .when(value.rlike(r"^[0-9a-fA-F]{32,}$"), "hex").when(value.rlike(r"^[A-Za-z]"), "secret")
-            .when(value.rlike(r"^[+(]|^\d{3}[ .\-]\d{3}[ .\-]\d{4}$"), "phone").otherwise("number"))
+            .when(value.rlike(r"^[+(]|^0\d+[ ./]|^\d{3}[ .\-]\d{3}[ .\-]\d{4}$"), "phone").otherwise("number"))
 
 
 def _draw(stream: Column, i: Column | int) -> Column:
@@ -91,7 +97,7 @@ def _same_shape(value: Column, stream: Column, letters: Column) -> Column:
     def one(c: Column, i: Column) -> Column:
         n = _draw(stream, i)
         letter = F.substr(letters, n % F.length(letters) + 1, F.lit(1))
-        return (F.when(c.rlike(r"\d"), F.when(i == 0, n % 9 + 1).otherwise(n % 10).cast("string"))
+        return (F.when((i == 0) & (c == "0"), c).when(c.rlike(r"\d"), F.when(i == 0, n % 9 + 1).otherwise(n % 10).cast("string"))
                 .when(c.rlike(r"\p{Lu}"), F.upper(letter)).when(c.rlike(r"\p{L}"), letter).otherwise(c))
 
     return F.array_join(F.transform(F.split(value, ""), one), "")
@@ -109,27 +115,31 @@ def with_surrogate(values: DataFrame, key: str) -> DataFrame:
     """Add ``surrogate``, drawn from the key, ``value`` and ``attempt``, fitting ``kind``."""
     value, kind, stream, shaped = (F.col(c) for c in ("value", "kind", "_stream", "_shaped"))
     name = F.lit(None).cast("string")
+    # names in scripts without syllables of their own get Latin ones
     for script, (syllables, male, female, family) in _SYLLABLES.items():
         # further attempts make longer names, so there is always a free one
         start = _word(syllables, stream, F.col("attempt") + 2)
         end = (F.when(kind == "male", _pick(male, _draw(stream, 0)))
                .when(kind == "female", _pick(female, _draw(stream, 0))).otherwise(_pick(family, _draw(stream, 0))))
-        name = F.when(value.rlike(rf"^\p{{Is{script.capitalize()}}}"), F.initcap(F.concat(start, end))).otherwise(name)
+        made = F.initcap(F.concat(start, end))
+        name = made if script == "latin" else F.when(value.rlike(rf"^\p{{Is{script.capitalize()}}}"), made).otherwise(name)
     is_name = kind.isin("male", "female", "name")
     card = (kind == "number") & (F.length(F.regexp_replace(value, r"\D", "")) >= 13)
     open_card = F.concat(F.substr(shaped, F.lit(1), F.length(shaped) - 1), F.lit("0"))
     country = r"^\+\d{1,3}(?=\D)"
+    # an address of few letters and digits has few others of its shape, so further attempts are longer
+    longer = F.when(F.col("attempt") > 0, _word("a b c d e f g h i j k l m n o p", stream, F.col("attempt"))).otherwise("")
     return (values
             .withColumn("_stream", F.sha2(F.concat_ws("\n", F.lit(key), F.col("attempt").cast("string"),
                                                       F.lower("value")), 512))
-            .withColumn("_shaped", F.when(is_name, F.coalesce(name, value)).when(kind == "address", F.array_join(
+            .withColumn("_shaped", F.when(is_name, name).when(kind == "address", F.array_join(
                 F.transform(F.sequence(F.lit(1), F.lit(4)), lambda i: (_draw(stream, i) % 254 + 1).cast("string")), "."))
                 .otherwise(_same_shape(value, stream, F.when(kind == "hex", "abcdef")
                                        .otherwise("abcdefghijklmnopqrstuvwxyz"))))
             .withColumn("_check", F.when(F.when(card, _luhn(value) == 0), (10 - _luhn(open_card)) % 10))
             .withColumn("surrogate", F.when(
                 is_name & (F.length("value") > 1) & (F.upper("value") == value), F.upper(shaped))
-                .when(kind == "email", F.concat(F.regexp_extract(shaped, r"^(.*\.)", 1),
+                .when(kind == "email", F.concat(longer, F.regexp_extract(shaped, r"^(.*\.)", 1),
                                                 F.regexp_extract(value, r"([^.]+)$", 1)))
                 .when(kind == "phone", F.concat(F.regexp_extract(value, country, 0),
                                                 F.regexp_replace(shaped, country, "")))

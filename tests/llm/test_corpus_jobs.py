@@ -117,3 +117,15 @@ def test_snapshots_collapse_into_the_longest_conversation(spark):
     assert sorted(got) == [2, 5, 6]
     assert got[2].n_turns == 3 and got[2].text.startswith("<|im_start|>user\nhi<|im_end|>\n<|im_start|>assistant")
     assert got[2].text.count("<|im_end|>") == 3
+
+
+def test_every_found_value_gets_another(spark):
+    # people, addresses and secrets are made up
+    texts = ["Mr Արամ called.", "Mail _@-.com now.", "Mr Ⴀბგ and Dr. Anna Weber met.", "Key sk-abcdefghijklmnopqrstuv here.",
+             "Call 030 1234567 or 06 12 34 56 78.", "Card 3782 822463 10005.", "Host 2001:db8::ff00:42:8329 at 12:30:45, C++ std::move."]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = [r.text for r in privacy.replace_personal_data(rows, "key").orderBy("doc_id").collect()]
+    gone = ["Արամ", " _@-.com", "Ⴀბგ", "sk-abcdefghijklmnopqrstuv", "1234567", "3782", "2001:db8"]
+    assert not [g for g, text in zip(gone, got) if g in text]
+    assert "Anna" not in got[2] and "Weber" not in got[2] and "12 34" not in got[4] and got[4].startswith("Call 0")
+    assert got[6].endswith(" at 12:30:45, C++ std::move.") and got[6].count(":") == texts[6].count(":")
