@@ -135,12 +135,14 @@ def candidates(groups: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
 
 
 def further_candidates(groups: DataFrame, texts: DataFrame, parts: DataFrame,
-                       similarity: float = SIMILARITY) -> DataFrame:
+                       similarity: float = SIMILARITY, nearest_only: bool = False) -> DataFrame:
     """Pairs of a group's other texts that ``parts`` doesn't connect and that can be similar.
 
     An edit moves at most two words between the cells of a bag, so texts whose bags
     differ by more than the allowed edits need no alignment.  Large groups are
-    compared block by block.
+    compared block by block.  With ``nearest_only``, a text is paired with the closest
+    bag of its own block alone; blocks differ from group to group, so a large
+    family of copies is connected by a few pairs for each text.
     """
     group = ["f", "hash", "step"]
     members = (groups.select("doc_id", *group)
@@ -149,8 +151,8 @@ def further_candidates(groups: DataFrame, texts: DataFrame, parts: DataFrame,
     divided = (members.groupBy(group).agg(F.count("*").alias("n"), F.min("part").alias("low"), F.max("part").alias("high"))
                .where("low < high").select(*group, F.ceil(F.col("n") / BLOCK_TEXTS).alias("blocks")))
     rows = (members.join(divided, group).join(texts.select("doc_id", "n_words", "bag"), "doc_id")
-            .withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .withColumn("block", F.pmod(F.xxhash64("doc_id", "hash"), "blocks"))
+            .withColumn("other", F.col("block") if nearest_only else F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
             .select(*group, F.least("block", "other").alias("p"), F.greatest("block", "other").alias("q"),
                     "block", "doc_id", "part", "n_words", "bag"))
 
@@ -164,7 +166,10 @@ def further_candidates(groups: DataFrame, texts: DataFrame, parts: DataFrame,
             at = np.flatnonzero(((ids > ids[i]) if p[i] == q[i] else (block == q)) & (part != part[i])
                                 & (np.minimum(words, words[i]) >= similarity * longest))
             moved = np.abs(bags[at] - bags[i]).sum(1) + np.abs(words[at] - words[i])
-            at = at[moved <= 2 * ((1 - similarity) * longest[at] + 1e-9).astype(np.int64)]
+            close = moved <= 2 * ((1 - similarity) * longest[at] + 1e-9).astype(np.int64)
+            at = at[close]
+            if nearest_only and len(at):
+                at = at[[np.lexsort((ids[at], moved[close]))[0]]]
             pairs.append(np.stack([np.minimum(ids[at], ids[i]), np.maximum(ids[at], ids[i])], 1))
         a, b = np.concatenate(pairs).T
         return pa.table({"a": pa.array(a), "b": pa.array(b)})
@@ -237,8 +242,10 @@ def duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY) -> D
     pairs = candidates(groups, similarity).checkpoint()
     links = add_links(pairs.select("a", "b").limit(0), pairs, documents, similarity)
     # texts can match each other though their group's first text matches only one of them, or none
-    further = further_candidates(groups, texts, connected_components(links), similarity).checkpoint()
-    parts = connected_components(add_links(links, further, documents, similarity))
+    for nearest_only in (True, False):
+        further = further_candidates(groups, texts, connected_components(links), similarity, nearest_only).checkpoint()
+        links = add_links(links, further, documents, similarity)
+    parts = connected_components(links)
     members = keyed.join(texts.select("h1", "h2", "n_words", F.col("doc_id").alias("node")), ["h1", "h2", "n_words"])
     return (members.join(parts, "node", "left")
             .select("doc_id", F.coalesce("component", "node").alias("class_id"),
