@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quantlake.llm.text import mix
+from quantlake.llm.text import joined_bytes, mix
 from quantlake.session import work_path
 
 LENGTH = 100
@@ -105,14 +105,6 @@ def _combined(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
         ["mark", "stretch", "place", "start", "n", "loops", "known"])
 
 
-def _bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of a binary column without gaps, and the rows' bounds in them."""
-    column = column.cast(pa.large_binary())
-    bounds = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1]
-    data = np.frombuffer(column.buffers()[2] or b"", np.uint8)[bounds[0]:bounds[-1]]
-    return data, bounds - bounds[0]
-
-
 def suffix_runs(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     """All suffixes of ``length`` bytes or more in ``texts`` (``place``, ``data``), in runs."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,7 +113,7 @@ def suffix_runs(texts: DataFrame, length: int = LENGTH) -> DataFrame:
             if not batch.num_rows:
                 continue
             places = batch.column(0).to_numpy()
-            data, bounds = _bytes(batch.column(1))
+            data, bounds = joined_bytes(batch.column(1))
             for low in range(0, len(data) - length + 1, SLICE_BYTES):
                 high = min(low + SLICE_BYTES, len(data) - length + 1)
                 position = np.arange(low, high)
@@ -181,7 +173,7 @@ def _compare_suffixes(stretches: DataFrame, length: int) -> DataFrame:
 
     def batch_repeats(table: pa.Table) -> pa.RecordBatch:
         n = table["n"].to_numpy().astype(np.int64)
-        data, bounds = _bytes(table["bytes"].chunk(0))
+        data, bounds = joined_bytes(table["bytes"].chunk(0))
         row = np.repeat(np.arange(len(n)), n)
         offset = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
         at = bounds[row] + offset
@@ -211,7 +203,7 @@ def _single_suffixes(stretches: DataFrame, length: int) -> DataFrame:
             if not batch.num_rows:
                 continue
             n = batch.column(3).to_numpy().astype(np.int64)
-            data, bounds = _bytes(batch.column(4))
+            data, bounds = joined_bytes(batch.column(4))
             row = np.repeat(np.arange(len(n)), n)
             offset = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
             at = bounds[row] + offset

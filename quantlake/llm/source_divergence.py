@@ -8,21 +8,29 @@ times the distance of the two frequencies is what all of them add.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quantlake.llm.text import joined_bytes, word_hashes
 from quantlake.operators.tables import number_in_order
 from quantlake.session import work_path
 
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"       # runs of ASCII letters and characters beyond ASCII
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 LEAST_DOCUMENTS = 10
 TOP_TERMS = 10
 SHELF_BLOCKS = 32                # blocks of 64 terms that are compared in one piece
 TILE_SOURCES = 32                # sources compared with each other in one piece
 STRIP_ROWS = 256
+SLICE_BYTES = 1 << 21            # text read at once
+
+# terms are runs of ASCII letters, in lower case, and characters beyond ASCII
+_LETTERS = np.full(256, 32, np.uint8)
+_LETTERS[128:] = range(128, 256)
+_LETTERS[ord("a"):ord("z") + 1] = _LETTERS[ord("A"):ord("Z") + 1] = range(ord("a"), ord("z") + 1)
 
 # The same report by direct comparison of every term's frequencies.
 SOURCE_DIVERGENCE_SQL = r"""
@@ -69,16 +77,49 @@ def _distance(p: str, q: str) -> Column:
     return F.expr(f"({p} - {q}) * ({p} - {q}) div ({p} + {q})")
 
 
+def _count_terms(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """Each term of each language and source, how often and in how many of the rows it stands."""
+    data, bounds = joined_bytes(rows.column(2))
+    data = _LETTERS[data]
+    hashes, starts, words = word_hashes(data, bounds)
+    row = np.repeat(np.arange(rows.num_rows), np.diff(words))
+    gaps = np.append(np.flatnonzero(data == 32), len(data))
+    ends = np.minimum(gaps[np.searchsorted(gaps, starts)], bounds[row + 1])
+    numbers: dict = {}
+    names = zip(rows.column(0).to_pylist(), rows.column(1).to_pylist())
+    group = np.array([numbers.setdefault(name, len(numbers)) for name in names], np.int64)[row]
+    order = np.lexsort((hashes, group))                 # stable: a term's rows stay together
+    hashes, group, row = hashes[order], group[order], row[order]
+    new = np.append(True, (hashes[1:] != hashes[:-1]) | (group[1:] != group[:-1]))[:len(order)]
+    first = np.flatnonzero(new)
+    documents = np.add.reduceat((new | np.append(True, row[1:] != row[:-1])[:len(order)]).astype(np.int64), first) if len(first) else first
+    start, size = starts[order[first]], (ends - starts)[order[first]]
+    offsets = np.append(0, np.cumsum(size))
+    letters = data[np.arange(offsets[-1]) + np.repeat(start - offsets[:-1], size)]
+    terms = pa.StringArray.from_buffers(len(first), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(letters))
+    langs, sources = (pa.array([name[k] for name in numbers], pa.string()).take(pa.array(group[first])) for k in (0, 1))
+    return pa.RecordBatch.from_arrays([langs, sources, terms, pa.array(np.diff(np.append(first, len(order)))), pa.array(documents)],
+                                      ["lang", "source", "term", "n", "d"])
+
+
 def term_counts(documents: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
     """``lang``, ``source``, ``term``, ``n``, and ``total``, its count in the whole language.
 
     A term is kept if ``least_documents`` documents of the language or more have it.
     """
-    lower = F.translate(F.coalesce("text", F.lit("")), UPPER, LOWER)
-    terms = documents.select("lang", "source", F.regexp_extract_all(lower, F.lit(TERM), F.lit(0)).alias("terms"))
-    each = lambda array, n, d: F.transform(array, lambda t: F.struct(t.alias("term"), F.lit(n).alias("n"), F.lit(d).alias("d")))
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = np.cumsum(pc.binary_length(batch.column(2)).fill_null(0).to_numpy(), dtype=np.int64)
+            row = 0
+            while row < len(ends):
+                # a longer text comes alone
+                end = max(row + 1, int(np.searchsorted(ends, (ends[row - 1] if row else 0) + SLICE_BYTES, "right")))
+                yield _count_terms(batch.slice(row, end - row))
+                row = end
+
     language = Window.partitionBy("lang", "term")
-    return (terms.select("lang", "source", F.inline(F.concat(each("terms", 1, 0), each(F.array_distinct("terms"), 0, 1))))
+    return (documents.select("lang", "source", "text")
+            .mapInArrow(count, "lang string, source string, term string, n long, d long")
             .groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("d").alias("d"))
             .withColumns({"total": F.sum("n").over(language), "d": F.sum("d").over(language)})
             .where(F.col("d") >= least_documents).drop("d"))

@@ -38,6 +38,14 @@ def plain_bytes(data: np.ndarray) -> np.ndarray:
     return out
 
 
+def joined_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a binary or string column without gaps, and the rows' bounds in them."""
+    column = column.cast(pa.large_binary()).fill_null(b"")
+    bounds = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1]
+    data = np.frombuffer(column.buffers()[2] or b"", np.uint8)[bounds[0]:bounds[-1]]
+    return data, bounds - bounds[0]
+
+
 def text_slices(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Consecutive rows of a string column as plain bytes, about a megabyte at a time.
 
