@@ -56,26 +56,24 @@ def upsert_by_key(store: DataFrame, batch: DataFrame, keys: list[str],
 
     ``None`` or ``[]`` means every non-key column of the batch.  Store
     columns outside the update list keep their stored value on a match.
-    One full outer join on the key; rerunning with the same batch gives the
-    same table.
+    A batch small enough to broadcast is matched where the store's rows are, so
+    what is shuffled grows with the batch alone.  Rerunning with the same batch
+    gives the same table.
     """
     if check_keys:
         assert_unique_keys(batch, keys)
     values = [c for c in store.columns if c not in keys]
-    update = set(update_columns or [c for c in batch.columns if c not in keys])
-    s = store.withColumn("_in_store", F.lit(True))
-    b = batch.select(*keys, *[F.col(c).alias(f"_b_{c}") for c in batch.columns if c not in keys],
-                     F.lit(True).alias("_in_batch"))
-    j = s.join(b, keys, "full")
-    out = []
-    for c in values:
-        if c in update:
-            out.append(F.when(F.col("_in_batch"), F.col(f"_b_{c}")).otherwise(F.col(c)).alias(c))
-        elif c in batch.columns:
-            out.append(F.when(F.col("_in_store"), F.col(c)).otherwise(F.col(f"_b_{c}")).alias(c))
-        else:
-            out.append(F.col(c))
-    return j.select(*keys, *out).select(*store.columns)
+    given = [c for c in batch.columns if c not in keys]
+    update = set(update_columns or given)
+    changes = broadcast_if_small(batch.select(*keys, *[F.col(c).alias(f"_b_{c}") for c in given],
+                                              F.lit(True).alias("_in_batch")))
+    kept = store.join(changes, keys, "left").select(*keys, *[
+        F.when(F.col("_in_batch"), F.col(f"_b_{c}")).otherwise(F.col(c)).alias(c)
+        if c in update and c in given else F.col(c) for c in values])
+    matched = store.select(*keys).join(changes.select(*keys), keys, "left_semi").distinct()
+    added = batch.join(matched, keys, "left_anti")
+    return kept.select(*store.columns).unionByName(added.select(*[c for c in store.columns if c in batch.columns]),
+                                                   allowMissingColumns=True)
 
 
 def insert_if_absent(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
@@ -91,11 +89,6 @@ def latest_version(df: DataFrame, keys: list[str], order: str) -> DataFrame:
     return df.groupBy(*keys).agg(F.max(order).alias(order), *aggs).select(*df.columns)
 
 
-def merge_latest(store: DataFrame, changes: DataFrame, keys: list[str], order: str) -> DataFrame:
-    """Keyed merge where the row with the greatest ``order`` wins, whatever the arrival order."""
-    return latest_version(store.unionByName(changes.select(*store.columns)), keys, order)
-
-
 # -------------------------------------------------------------- watch list
 
 def merge_watch_list(watch_list: DataFrame, stock_list: DataFrame,
@@ -137,23 +130,6 @@ def update_where(df: DataFrame, values: dict[str, object],
                           .otherwise(F.col(c)) for c, v in values.items()})
 
 
-# ------------------------------------------------------------- full reload
-
-def full_reload(store: DataFrame, load: DataFrame, frequency_type: int = 2) -> DataFrame:
-    """Replace the ``frequency_type`` rows of the loaded instruments with the load.
-
-    Other instruments and other frequency types stay untouched.  When the
-    store is empty the result is the load.
-    """
-    if store.isEmpty():
-        return load.select(*store.columns)
-    loaded = broadcast_if_small(load.select("instrument_id").distinct())
-    kept = store.where(F.col("frequency_type") != frequency_type).unionByName(
-        store.where(F.col("frequency_type") == frequency_type).join(
-            loaded, "instrument_id", "left_anti"))
-    return kept.unionByName(load.select(*store.columns))
-
-
 # ---------------------------------------------------------- surrogate keys
 
 def number_in_order(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -221,37 +197,33 @@ def candle_violation_flags(candles: DataFrame, instruments: DataFrame) -> DataFr
     }).drop("_known"))
 
 
-def check_constraints(candles: DataFrame, instruments: DataFrame,
-                      keys: list[str] | None = None) -> DataFrame:
-    """Count of each violation kind of the keyed candle store; zero counts included.
+def constraint_violations(candles: DataFrame, instruments: DataFrame,
+                          keys: list[str] | None = None) -> DataFrame:
+    """Each distinct candle row under every kind of violation it has, with its number of ``copies``.
 
-    One aggregation reduces the feed to its distinct rows with their copy
-    counts (copies combine map-side).  Key duplicates come from a second,
-    much smaller aggregation of those rows; row-level kinds are counted on
-    them, weighted by the copy counts.  Both branches share the first
-    exchange, so the feed is scanned and shuffled once.
+    A repeated key lists all of its rows.  The feed is read once and shuffled once,
+    by key, which also brings the copies of a row together.
     """
     keys = keys or CANDLE_KEY
-    rows = candles.groupBy(*candles.columns).agg(F.count(F.lit(1)).alias("_n"))
-    dup = (rows.groupBy(*keys).agg(F.sum("_n").alias("_n"))
-           .agg(F.count_if(F.col("_n") > 1).alias("duplicate_key")))
-    row_kinds = candle_violation_flags(rows, instruments).agg(
-        F.sum(F.col("_n") - 1).alias("exact_repeat"),
-        *[F.sum(F.when(F.col(k), F.col("_n")).otherwise(0)).alias(k) for k in VIOLATIONS[2:]])
-
-    def long(df: DataFrame) -> DataFrame:
-        stack = ", ".join(f"'{k}', CAST(coalesce({k}, 0) AS BIGINT)" for k in df.columns)
-        return df.selectExpr(f"stack({len(df.columns)}, {stack}) AS (violation, violations)")
-
-    return long(dup).unionByName(long(row_kinds))
-
-
-def violating_rows(candles: DataFrame, instruments: DataFrame) -> DataFrame:
-    """Side output: every candle row with at least one row-level violation and its kinds."""
-    flags = candle_violation_flags(candles, instruments)
-    kinds = F.array_compact(F.array(*[F.when(F.col(k), F.lit(k)) for k in VIOLATIONS[2:]]))
-    return (flags.withColumn("violations", kinds).where(F.size("violations") > 0)
-            .drop(*VIOLATIONS[2:]))
+    rows = (candles.repartition(*keys).groupBy(*candles.columns).agg(F.count(F.lit(1)).alias("copies"))
+            .withColumn("_of_key", F.sum("copies").over(Window.partitionBy(*keys))))
+    flags = candle_violation_flags(rows, instruments).withColumns(
+        {"duplicate_key": F.col("_of_key") > 1, "exact_repeat": F.col("copies") > 1})
+    kinds = F.array_compact(F.array(*[F.when(F.col(k), F.lit(k)) for k in VIOLATIONS]))
+    return flags.select(F.explode(kinds).alias("violation"), "copies", *candles.columns)
+
+
+def violation_counts(violations: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """How often each kind occurs, 0 included: keys if repeated, spare copies if exact, else rows."""
+    repeated = F.col("violation") == "duplicate_key"
+    counts = violations.groupBy("violation").agg(
+        F.count_distinct(F.when(repeated, F.struct(*(keys or CANDLE_KEY)))).alias("keys"),
+        F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("kinds"))
+    n = (F.when(repeated, F.col("keys")).when(F.col("violation") == "exact_repeat", F.col("rows") - F.col("kinds"))
+         .otherwise(F.col("rows")))
+    every = violations.sparkSession.createDataFrame([(k,) for k in VIOLATIONS], "violation string")
+    return (every.join(F.broadcast(counts.select("violation", n.alias("violations"))), "violation", "left")
+            .fillna(0, "violations"))
 
 
 # ----------------------------------------------------------- cascade delete

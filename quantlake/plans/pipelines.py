@@ -34,7 +34,7 @@ from quantlake.session import work_path
 from quantlake.sources import sinks
 from quantlake.sources.tables import read_table
 from quantlake.streaming.candles import (CANDLE_PARTITIONS, CANDLE_SORT, candle_period,
-                                         read_store, upsert_candles)
+                                         read_store, reload_candles, upsert_candles)
 
 UTC = timezone.utc
 # Clock of the scheduled runs.
@@ -219,28 +219,17 @@ def run_daily_history_backfill(spark: SparkSession, landed: DataFrame, watch_lis
     """Replace the daily candles of loaded universe instruments with the landed daily history.
 
     Minute and weekly candles, and daily candles of instruments not in the
-    load, are untouched; only daily partitions are rewritten.
+    load, are untouched; only partitions with loaded instruments are rewritten.
     """
     instruments = _universe_instruments(watch_list, master)
     load = D.coded_candles(I.ingest_candles(landed).where(F.col("frequency_type_code") == "daily"),
                            instruments)
-    load = W.conform_to_table(first_in_load(load), PRICE_HISTORY).checkpoint(eager=True)
-    store = read_store(spark, store_path)
-    daily = store.where(F.col("frequency_type") == 2).drop("candle_period")
-    new_daily = W.full_reload(daily, load).withColumn("candle_period", candle_period())
-    old_parts = {tuple(r) for r in store.where(F.col("frequency_type") == 2)
-                 .select(*CANDLE_PARTITIONS).distinct().collect()}
-    new_daily = new_daily.checkpoint(eager=True)
-    new_parts = {tuple(r) for r in new_daily.select(*CANDLE_PARTITIONS).distinct().collect()}
-    if new_parts:
-        sinks.rewrite_partitions(spark, new_daily, store_path, CANDLE_PARTITIONS, CANDLE_SORT)
-    sinks.remove_own_partitions(spark, store_path, [dict(zip(CANDLE_PARTITIONS, p))
-                                                    for p in old_parts - new_parts])
+    load = reload_candles(spark, W.conform_to_table(first_in_load(load), PRICE_HISTORY), store_path)
     return _summary(spark, {
         "symbols_in_universe": instruments.select("symbol").distinct().count(),
         "instruments_loaded": load.select("instrument_id").distinct().count(),
         "daily_candles_loaded": load.count(),
-        "daily_candles_stored": new_daily.count(),
+        "daily_candles_stored": read_store(spark, store_path).where(F.col("frequency_type") == 2).count(),
     })
 
 

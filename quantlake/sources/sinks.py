@@ -117,6 +117,15 @@ def remove_own_partitions(spark: SparkSession, path: str, specs: list[dict[str,
     return removed
 
 
+def empty_partition(rows: DataFrame, path: str, spec: dict[str, object]) -> None:
+    """Overwrite one partition of a table that has the columns of ``rows`` with no rows.
+
+    A dynamic overwrite replaces only partitions that get rows.
+    """
+    sub = "/".join(f"{k}={v}" for k, v in spec.items())
+    rows.drop(*spec).limit(0).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{sub}")
+
+
 def _csv_ready(df: DataFrame) -> DataFrame:
     cols = []
     for f in df.schema.fields:

@@ -1,3 +1,5 @@
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -5,6 +7,7 @@ from quantlake.operators import ingest as I
 from quantlake.operators import tables as W
 from quantlake.plans import bars
 from quantlake.plans import tables as TB
+from quantlake.schemas import PRICE_HISTORY
 from quantlake.sources.tables import read_table
 from tests.oracle import assert_matches_sql, assert_same_rows, spark_frame
 
@@ -91,13 +94,32 @@ def test_insert_if_absent_is_idempotent(spark, root):
     assert once.count() == twice.count()
 
 
-def test_check_constraints_side_output_counts_agree(spark, root):
-    candles = read_table(spark, root, "price_history")
-    master = read_table(spark, root, "instrument_master")
-    counts = {r.violation: r.violations for r in W.check_constraints(candles, master).collect()}
-    rows = W.violating_rows(candles, master)
-    for kind in W.VIOLATIONS[2:]:
-        assert rows.where(F.array_contains("violations", kind)).count() == counts[kind]
+def test_rows_behind_every_violation_are_stored(spark, tmp_path):
+    # candles are made up: a repeated key with two copies of one row, and one row with every other fault
+    at = datetime(2024, 10, 1)
+    candle = lambda i, kind, n, high, low, v, c: {"instrument_id": i, "frequency_type": kind, "frequency": n, "candle_time": at,
+                                                  "open": 1.0, "high": high, "low": low, "close": c, "volume": v}
+    rows = [candle(1, 1, 1, 2.0, 1.0, 5, 1.0)] * 2 + [candle(1, 1, 1, 2.0, 1.0, 6, 1.0), candle(1, 2, 1, 2.0, 1.0, 5, 1.0),
+                                                      candle(9, 7, 5, 1.0, 2.0, 5, None)]
+    names = PRICE_HISTORY.names
+    spark.createDataFrame([tuple(r.get(c) for c in names) for r in rows], PRICE_HISTORY).write.parquet(f"{tmp_path}/price_history.parquet")
+    spark.createDataFrame([(1,)], "id long").write.parquet(f"{tmp_path}/instrument_master.parquet")
+    counts = {r.violation: r.violations for r in TB.check_constraints(spark, str(tmp_path), str(tmp_path / "out")).collect()}
+    assert counts == {"duplicate_key": 1, "exact_repeat": 1, "orphan_instrument": 1, "bad_frequency_type": 1,
+                      "bad_frequency": 1, "null_ohlc": 1, "high_below_low": 1}
+    stored = spark.read.parquet(f"{tmp_path}/out/violations")
+    got = sorted((r.violation, r.copies, r.instrument_id, r.volume) for r in stored.collect())
+    assert got == sorted([("duplicate_key", 2, 1, 5), ("duplicate_key", 1, 1, 6), ("exact_repeat", 2, 1, 5)]
+                         + [(k, 1, 9, 5) for k in W.VIOLATIONS[2:]])
+
+
+def test_a_merge_keeps_untouched_rows_out_of_the_shuffle(spark):
+    store = spark.range(1000).selectExpr("id", "id AS a", "id AS b")
+    batch = spark.createDataFrame([(5, None), (2000, 7)], "id long, a long")
+    merged = W.upsert_by_key(store, batch, ["id"])
+    got = {r.id: (r.a, r.b) for r in merged.collect()}
+    assert len(got) == 1001 and got[5] == (None, 5) and got[2000] == (7, None) and got[6] == (6, 6)
+    assert "SortMergeJoin" not in merged._jdf.queryExecution().toString()
 
 
 def test_number_in_order_is_dense_across_ranges(spark):
