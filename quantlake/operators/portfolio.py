@@ -62,11 +62,13 @@ def realized_gains(landed: DataFrame) -> DataFrame:
     by_side = Window.partitionBy(*key, "buys").orderBy("trade").rowsBetween(Window.unboundedPreceding, 0)
     ends = trades.withColumn("end", F.sum("size").over(by_side).try_cast(_AMOUNT))
     along = Window.partitionBy(*key).orderBy("end", "buys")
-    ahead = along.rowsBetween(0, Window.unboundedFollowing)
+    # the next one ahead is the last one seen from behind, which needs no second look at the rest
+    behind = (Window.partitionBy(*key).orderBy(F.desc("end"), F.desc("buys"))
+              .rowsBetween(Window.unboundedPreceding, 0))
     matches = (ends.select(
         *key, (F.col("end") - F.coalesce(F.lag("end").over(along), F.lit(0))).cast("double").alias("quantity"),
-        F.first(F.when(F.col("buys"), F.col("trade")), ignorenulls=True).over(ahead).alias("buy"),
-        F.first(F.when(~F.col("buys"), F.col("trade")), ignorenulls=True).over(ahead).alias("sale"))
+        F.last(F.when(F.col("buys"), F.col("trade")), ignorenulls=True).over(behind).alias("buy"),
+        F.last(F.when(~F.col("buys"), F.col("trade")), ignorenulls=True).over(behind).alias("sale"))
         .where("quantity > 0 AND buy IS NOT NULL AND sale IS NOT NULL")
         .withColumns({"open": F.least("buy", "sale"), "close": F.greatest("buy", "sale")}))
     return matches.select(
