@@ -305,6 +305,12 @@ def ingest_aggregated_balance(landed: DataFrame) -> DataFrame:
                     N.to_decimal(m["liquidationValue"]).alias("liquidation_value")))
 
 
+def _plain_number(text: Column) -> Column:
+    """Number text with an exponent written out: ``1.23456789E7`` is ``12345678.9``."""
+    digits = F.regexp_replace(text.try_cast("double").try_cast("decimal(38,18)").cast("string"), r"(\.\d+?)0+$", "$1")
+    return F.when(text.rlike(r"^-?\d\.\d+E-?\d+$"), F.coalesce(digits, text)).otherwise(text)
+
+
 def unpivot_balances(landed: DataFrame) -> DataFrame:
     """Long rows (block, field, value text) of the known balance keys."""
     names = F.create_map(*[x for key, name in BALANCE_FIELD_MAP for x in (F.lit(key), F.lit(name))])
@@ -312,7 +318,7 @@ def unpivot_balances(landed: DataFrame) -> DataFrame:
             .select("payload_id", "account_number", "block", F.explode("m").alias("key", "value"))
             .withColumn("field", names[F.col("key")])
             .where(F.col("field").isNotNull())
-            .select("payload_id", "account_number", "block", "field", "value"))
+            .select("payload_id", "account_number", "block", "field", _plain_number(F.col("value")).alias("value")))
 
 
 def pivot_balances(long_rows: DataFrame) -> DataFrame:

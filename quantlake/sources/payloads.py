@@ -111,11 +111,13 @@ def is_parseable(body: str | Column = "body") -> Column:
     The body is read as a list entry with another entry behind it, which must be
     the second, and as a list in an object with a field behind it, which must still
     be found.  So several values and trailing text are errors.  Repeated keys are valid.
+    Spark's reader also takes single quotes around text, which JSON does not.
     """
     b = F.col(body) if isinstance(body, str) else body
     alone = F.json_array_length(F.concat(F.lit("["), b, F.lit(",1]"))) == 2
     ends = F.get_json_object(F.concat(F.lit('{"body":['), b, F.lit('],"end":1}')), "$.end").isNotNull()
-    return F.coalesce(alone & ends, F.lit(False))
+    quoted = b.contains("'") & F.regexp_replace(b, r'"(?:[^"\\]++|\\.)*+"', "").contains("'")
+    return F.coalesce(alone & ends & ~quoted, F.lit(False))
 
 
 def parsed_payloads(landed: DataFrame, dataset: str) -> DataFrame:

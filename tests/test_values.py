@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from quantlake.functions import numbers, time
 from quantlake.operators import dimension, tables
+from quantlake.operators.ingest import _plain_number
 from quantlake.plans import pipelines
 from quantlake.session import work_path
 from quantlake.sources.payloads import is_parseable
@@ -64,3 +65,17 @@ def test_accounts_keep_their_ids_across_loads(spark, root):
         stored[day] = {r.account_number: r.id for r in latest.collect()}
     assert stored == {1: {"M1": 1, "M2": 2}, 2: {"M1": 1, "M2": 2, "A0": 3}}
     assert summary["accounts"] == 3 and summary["positions_appended"] == 0
+
+
+def test_only_double_quotes_make_json(spark):
+    # the bodies are made up
+    bodies = ["{'a':1}", '{"a":"it\'s"}', '{"a":"\\"\'"}', "[1, 'x']", '{"a\\\\":1}', '{"a":"' + "\\\\n" * 20_000 + '"}']
+    frame = spark.createDataFrame([(b,) for b in bodies], "body string")
+    assert [r[0] for r in frame.select(is_parseable("body")).collect()] == [False, True, True, False, True, True]
+
+
+def test_numbers_without_an_exponent(spark):
+    texts = ["1.23456789E7", "1.0E-5", "1.2345678E7", "12.50", "true", "-2.5E8", None]
+    frame = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in frame.select(_plain_number(F.col("t"))).collect()]
+    assert got == ["12345678.9", "0.00001", "12345678.0", "12.50", "true", "-250000000.0", None]
