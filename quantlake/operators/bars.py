@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from quantlake.functions.time import NEW_YORK, local_bucket_start, utc_date
 from quantlake.operators.candles import current_candles, vendor_daily_candles
 from quantlake.schemas import BAR_COLUMNS
+from quantlake.session import checkpoint_root
 
 _MEASURES = ["open", "high", "low", "close", "volume", "previous_close", "previous_close_time"]
 
@@ -95,11 +96,12 @@ def refresh_bars(stored: DataFrame, candles: DataFrame, grain: str, start, end,
     """
     if start is None:
         return stored
+    checkpoint_root(candles.sparkSession)
     window = (F.col("candle_time") >= F.lit(start).cast("timestamp"))
     if end is not None:
         window = window & (F.col("candle_time") < F.lit(end).cast("timestamp"))
     fresh = (ohlcv_bars(candles.where(window), grain, zone)
-             .withColumn("refreshed_at", F.lit(refreshed_at).cast("timestamp")))
+             .withColumn("refreshed_at", F.lit(refreshed_at).cast("timestamp")).checkpoint())
     kept = stored.join(fresh.select("instrument_id", "bucket_start"),
                        ["instrument_id", "bucket_start"], "left_anti")
     return kept.unionByName(fresh.select(*stored.columns))

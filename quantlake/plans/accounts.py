@@ -35,11 +35,13 @@ def load_accounts(landed: DataFrame, out: str) -> DataFrame:
     New accounts are numbered on from the highest id, in order of their first landing,
     then of their number; an id never changes.  Attributes come from the latest
     landing ever loaded, the hash from the latest listing, even one that was loaded
-    before the account.  Each load stores a whole new version.
+    before the account.  Each load adds a whole version to ``account_versions``, from
+    which the next one starts; ``securities_account`` is then replaced by it and lists
+    every account once.
     """
     spark = landed.sparkSession
     checkpoint_root(spark)
-    known, load = _stored(spark, f"{out}/securities_account", _ACCOUNTS)
+    known, load = _stored(spark, f"{out}/account_versions", _ACCOUNTS)
     listings, listed = _stored(spark, f"{out}/account_listing", _LISTINGS)
 
     headers = I.account_headers(landed).where("account_number IS NOT NULL").checkpoint()
@@ -55,8 +57,10 @@ def load_accounts(landed: DataFrame, out: str) -> DataFrame:
     accounts = ids.join(latest, "account_number").checkpoint()
     hashes = I.latest_hashes(listings.unionByName(I.listed_hashes(landed))).checkpoint()
     sinks.write_table(hashes.withColumn("load", F.lit(listed + 1)), f"{out}/account_listing", "append", ["load"])
-    sinks.write_table(accounts.withColumn("load", F.lit(load + 1)), f"{out}/securities_account", "append", ["load"])
-    return accounts.join(hashes.select("account_number", "hash_value"), "account_number", "left").select(*ACCOUNT_COLUMNS)
+    sinks.write_table(accounts.withColumn("load", F.lit(load + 1)), f"{out}/account_versions", "append", ["load"])
+    table = accounts.join(hashes.select("account_number", "hash_value"), "account_number", "left").select(*ACCOUNT_COLUMNS)
+    sinks.write_table(table, f"{out}/securities_account", "replace")
+    return table
 
 
 def securities_accounts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

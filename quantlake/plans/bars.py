@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quantlake.functions.time import utc_date
+from quantlake.functions.time import local_bucket_start, utc_date
 from quantlake.operators.bars import ohlcv_bars, reconcile_daily_bars, refresh_bars, refresh_window
 from quantlake.operators.candles import current_candles
 from quantlake.streaming.candles import BAR_SORT
@@ -73,10 +73,14 @@ REFRESH_NOW = datetime(2024, 12, 1, tzinfo=timezone.utc)
 
 def refresh_window_for(spark: SparkSession, root: str, grain: str, start=None, end=None,
                        now=REFRESH_NOW):
-    """(start, end) of a refresh of the ``grain`` bars rolled from a data folder's candles."""
+    """(start, end) of a refresh of the ``grain`` bars rolled from a data folder's candles.
+
+    The latest bar is the bucket of the latest 1-minute candle, so nothing is rolled up.
+    """
     candles = read_table(spark, root, "price_history")
-    return refresh_window(ohlcv_bars(candles, grain), candles, grain, start=start, end=end,
-                          now=now)
+    latest = (candles.where((F.col("frequency_type") == 1) & (F.col("frequency") == 1))
+              .agg(F.max("candle_time").alias("t")).select(local_bucket_start("t", grain).alias("bucket_start")))
+    return refresh_window(latest, candles, grain, start=start, end=end, now=now)
 
 
 def refresh_window_rows(spark: SparkSession, root: str) -> DataFrame:

@@ -19,7 +19,9 @@ from quantlake.operators import dimension as D
 from quantlake.operators import ingest as I
 from quantlake.operators import tables as W
 from quantlake.operators.joins import broadcast_if_small
+from quantlake.plans.accounts import load_accounts
 from quantlake.schemas import FUNDAMENTAL_HISTORY, POSITION_FIELD_MAP, QUOTE_HISTORY
+from quantlake.session import work_path
 from quantlake.sources.tables import read_table
 
 ACCOUNT_KEY = ["account_number"]
@@ -33,18 +35,13 @@ def _master(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "instrument_master")
 
 
-def account_ids(landed: DataFrame) -> DataFrame:
-    """``(account_id, account_number)`` for every account number in the landings.
+def account_ids(landed: DataFrame, out: str | None = None) -> DataFrame:
+    """``(account_id, account_number)`` as the account table below ``out`` has them.
 
-    Numbers are given ids in byte order; in a stored setting the existing
-    account table would be passed to :func:`assign_surrogate_ids` instead of
-    an empty one, and its ids would be kept.
+    Landed accounts that the table lacks are loaded into it first.
     """
-    spark = landed.sparkSession
-    numbers = I.ingest_accounts(landed).select(*ACCOUNT_KEY)
-    empty = spark.createDataFrame([], "id bigint, account_number string")
-    return (W.assign_surrogate_ids(empty, numbers, ACCOUNT_KEY)
-            .select(F.col("id").alias("account_id"), *ACCOUNT_KEY))
+    accounts = load_accounts(landed, out or work_path(landed.sparkSession, "accounts"))
+    return accounts.select(F.col("id").alias("account_id"), *ACCOUNT_KEY)
 
 
 def attach_account_hash(spark: SparkSession, root: str) -> DataFrame:
@@ -58,7 +55,7 @@ def attach_account_hash(spark: SparkSession, root: str) -> DataFrame:
     return headers.join(hashes, "account_number", "left")
 
 
-def resolve_position_keys(spark: SparkSession, root: str) -> DataFrame:
+def resolve_position_keys(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Positions with account id by number and instrument id by (symbol, asset type).
 
     Asset types are normalized first (funds listed as collective
@@ -68,7 +65,7 @@ def resolve_position_keys(spark: SparkSession, root: str) -> DataFrame:
     landed = _landed(spark, root)
     positions = I.ingest_positions(landed).withColumn(
         "asset_type", normalize_asset_type("asset_type", "instrument_type"))
-    accounts = broadcast_if_small(account_ids(landed))
+    accounts = broadcast_if_small(account_ids(landed, out))
     resolved = D.resolve_by_key(positions.join(accounts, ACCOUNT_KEY), _master(spark, root))
     measures = [c for _, c in POSITION_FIELD_MAP]
     return resolved.select("payload_id", "account_position", "position", "as_of_time",
@@ -84,10 +81,10 @@ def position_key_rejects(spark: SparkSession, root: str) -> DataFrame:
     return positions.join(kept, ["payload_id", "account_position", "position"], "left_anti")
 
 
-def resolve_balance_keys(spark: SparkSession, root: str) -> DataFrame:
+def resolve_balance_keys(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Balance rows with the account number replaced by the account id."""
     landed = _landed(spark, root)
-    accounts = broadcast_if_small(account_ids(landed))
+    accounts = broadcast_if_small(account_ids(landed, out))
     return I.ingest_balances(landed).join(accounts, ACCOUNT_KEY).drop(*ACCOUNT_KEY)
 
 

@@ -91,6 +91,18 @@ def rewrite_partitions(spark: SparkSession, new_rows: DataFrame, path: str,
     _delete(spark, staging)
 
 
+def publish(spark: SparkSession, staging: str, path: str) -> None:
+    """Give a complete folder its final name in one step; ``path`` must not exist yet."""
+    jvm = spark.sparkContext._jvm
+    source, target = (jvm.org.apache.hadoop.fs.Path(p) for p in (staging, path))
+    fs = source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(target):
+        raise TargetExistsError(f"target {path} exists")
+    fs.mkdirs(target.getParent())
+    if not fs.rename(source, target):
+        raise OSError(f"could not move {staging} to {path}")
+
+
 def _delete(spark: SparkSession, path: str) -> None:
     """Remove a folder this run created (a staging copy), once it is no longer read."""
     jvm = spark.sparkContext._jvm

@@ -3,9 +3,12 @@
 from datetime import datetime, timedelta
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
+from quantlake.operators import tables as W
 from quantlake.operators.bars import ohlcv_bars
+from quantlake.plans.tables import migrate_table
 from quantlake.schemas import PRICE_HISTORY
 from quantlake.streaming import candles as SC
 
@@ -70,3 +73,16 @@ def test_late_candles_rewrite_no_stored_file(spark, tmp_path):
     assert SC.merge_files(spark.read.parquet(bars), bars, SC.BAR_PARTITIONS, SC.BAR_KEY, "written_at", SC.BAR_SORT, 1) == 1
     assert SC.read_store(spark, store).agg(F.count("*")).first()[0] == 181
     check()
+
+
+def test_an_unknown_code_leaves_no_table(spark, tmp_path):
+    dictionary = W.frequency_type_dictionary(spark)
+    legacy = spark.createDataFrame([("minute", 5, "{}"), ("daily", 1, "{}")], "frequency_type string, frequency int, raw string")
+    bad = legacy.unionByName(spark.createDataFrame([("hourly", 1, "{}")], legacy.schema))
+    path = str(tmp_path / "new")
+    with pytest.raises(Exception, match="unknown frequency type code: hourly"):
+        migrate_table(bad, dictionary, path, ["raw"])
+    assert not Path(path).exists()
+    migrate_table(legacy, dictionary, path, ["raw"])
+    assert sorted(map(tuple, spark.read.parquet(f"{path}/price_history").collect())) == [(1, 5), (2, 1)]
+    assert spark.read.parquet(f"{path}/frequency_type").count() == 4

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quantlake.operators import ingest as I
 from quantlake.plans import bars, history, ingest, resolve
+from quantlake.schemas import LANDED_PAYLOADS
 from quantlake.sources.tables import read_table
 from tests.oracle import assert_matches_sql, assert_same_rows, duckdb_frame
 
@@ -122,3 +123,16 @@ def test_transactions_in_a_trade_time_range(spark, root):
     assert len(every) == I.trade_transactions(read_table(spark, root, "landed_payloads")).count()
     assert sorted(zip(inside.activity_id, inside.item_position)) == \
         sorted(zip(expected.activity_id, expected.item_position))
+
+
+def test_positions_have_the_ids_of_the_account_table(spark, tmp_path):
+    # accounts are made up; M lands before A
+    bodies = [json.dumps([{"securitiesAccount": {"accountNumber": n, "currentBalances": {"cashBalance": 1}}}]) for n in "MA"]
+    landed = spark.createDataFrame([(i, "accounts", datetime(2024, 10, 1 + i), {}, b) for i, b in enumerate(bodies)], LANDED_PAYLOADS)
+    landed.write.parquet(f"{tmp_path}/landed_payloads.parquet")
+    out = str(tmp_path / "out")
+    for _ in range(2):
+        got = resolve.resolve_balance_keys(spark, str(tmp_path), out)
+        assert sorted((r.payload_id, r.account_id) for r in got.collect()) == [(0, 1), (1, 2)]
+    stored = spark.read.parquet(f"{out}/securities_account")
+    assert sorted((r.id, r.account_number) for r in stored.collect()) == [(1, "M"), (2, "A")]
