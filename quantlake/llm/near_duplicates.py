@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from quantlake.llm.alignment import edit_distance
 from quantlake.llm.components import connected_components
 from quantlake.llm.text import mix, text_slices, word_hashes
+from quantlake.operators.joins import broadcast_if_small
 from quantlake.session import checkpoint_root
 
 PHRASE_WORDS = 5
@@ -179,8 +180,13 @@ def further_candidates(groups: DataFrame, texts: DataFrame, parts: DataFrame,
 
 
 def similar(pairs: DataFrame, documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Those pairs ``(a, b)`` whose texts keep ``similarity`` of the longer one's words aligned."""
-    texts = documents.select("doc_id", "text")
+    """Those pairs ``(a, b)`` whose texts keep ``similarity`` of the longer one's words aligned.
+
+    Few texts are in a pair, so the others are left out before the joins.
+    """
+    pairs = pairs.select("a", "b").checkpoint()
+    paired = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    texts = documents.select("doc_id", "text").join(broadcast_if_small(paired), "doc_id", "left_semi")
     with_b = pairs.join(texts.withColumnsRenamed({"doc_id": "b", "text": "text_b"}), "b")
     both = with_b.join(texts.withColumnsRenamed({"doc_id": "a", "text": "text_a"}), "a")
 
