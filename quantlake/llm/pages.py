@@ -33,6 +33,10 @@ BOILERPLATE_NAMES = set("ad ads adsense advert adverts advertisement alert banne
                         "masthead menu modal nav navbar navigation newsletter notice notices pager pagination popup "
                         "promo promoted recommended related search share sharing sidebar signup social sponsor "
                         "sponsored subscribe toolbar widget widgets".split())
+# words that say where or how such an element stands, not what it is about
+LAYOUT_NAMES = set("area bar block bottom box button buttons container content footer global group header inner item items "
+                   "left link links list main mobile outer page panel post posts primary right row secondary section side "
+                   "site slot sticky text top unit wrap wrapper".split())
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>""", re.S)
 _NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
@@ -48,13 +52,19 @@ class Element:
         self.boilerplate, self.content, self.children = boilerplate, content, []
 
 
+def _says_boilerplate(name: str) -> bool:
+    """Whether a class, id or role names boilerplate and nothing else: ``ad-box``, but not ``share-price``."""
+    words = [w for w in re.split(r"[\W\d_]+", name) if w]
+    return any(w in BOILERPLATE_NAMES for w in words) and all(w in BOILERPLATE_NAMES or w in LAYOUT_NAMES for w in words)
+
+
 def _is_boilerplate(tag: str, attributes: str, inside: str) -> bool:
     if tag in BOILERPLATE_TAGS or tag == "header" and not inside:
         return True
     if not attributes:
         return False
-    names = (word for m in _NAMES.finditer(attributes) for word in re.split(r"[\W_]+", (m[2] or m[3] or m[4] or "").lower()))
-    return any(n in BOILERPLATE_NAMES for n in names) and tag not in ("html", "body") or bool(_HIDDEN.search(attributes))
+    names = (name for m in _NAMES.finditer(attributes) for name in (m[2] or m[3] or m[4] or "").lower().split())
+    return any(map(_says_boilerplate, names)) and tag not in ("html", "body") or bool(_HIDDEN.search(attributes))
 
 
 def read_page(page: str, closed=None) -> list[tuple[str, list[Element], bool]]:

@@ -129,3 +129,9 @@ def test_every_found_value_gets_another(spark):
     assert not [g for g, text in zip(gone, got) if g in text]
     assert "Anna" not in got[2] and "Weber" not in got[2] and "12 34" not in got[4] and got[4].startswith("Call 0")
     assert got[6].endswith(" at 12:30:45, C++ std::move.") and got[6].count(":") == texts[6].count(":")
+
+
+def test_article_text_with_an_ordinary_class_name_stays():
+    page = ("<article><p class='share-price'>Price</p><p class='menu-prices'>Menu</p><div class='comment-free x'>Free</div>"
+            "<div class='share-box'>Send</div><div class='top_nav2'>Home</div></article>")
+    assert pages.main_text(page, set()) == "Price\nMenu\nFree"
