@@ -22,10 +22,12 @@ from quantlake.operators.joins import broadcast_if_small
 from quantlake.session import checkpoint_root
 
 PHRASE_WORDS = 5
-SKETCHES = 16
+SKETCHES = 48
 SIMILARITY = 0.8
-BAG_CELLS = 256
-BLOCK_TEXTS = 250                # texts compared with each other in one piece
+WORD_CELLS = 256
+PAIR_CELLS = 512
+BLOCK_TEXTS = 1000               # texts compared with each other in one piece,
+BLOCK_WORDS = 200_000            # and their words
 _POSITION_BITS = np.uint64(28)
 
 
@@ -60,8 +62,9 @@ def _sketch(hashes: np.ndarray, rows: np.ndarray, functions: int) -> tuple[np.nd
     low = (np.uint64(1) << _POSITION_BITS) - np.uint64(1)
     place = np.minimum(position.astype(np.uint64), low)
     out = np.empty((len(filled), functions), np.uint64)
+    seeds = mix(np.arange(1, 2 * functions + 1, dtype=np.uint64)).reshape(-1, 2)
     for f in range(functions):
-        key = mix(phrase ^ mix(np.array([f + 1], np.uint64))) & ~low | place
+        key = (phrase ^ seeds[f, 0]) * (seeds[f, 1] | np.uint64(1)) & ~low | place
         one = np.minimum.reduceat(key, first)
         key[key == one[owner]] = ~np.uint64(0)
         two = np.minimum.reduceat(key, first)
@@ -69,17 +72,17 @@ def _sketch(hashes: np.ndarray, rows: np.ndarray, functions: int) -> tuple[np.nd
         early = np.where(one & low <= two & low, one, two)
         late = np.where(one & low <= two & low, two, one)
         pair = (phrase[first + (early & low).astype(np.int64)], phrase[first + (late & low).astype(np.int64)])
-        out[:, f] = mix(mix(pair[0]) + pair[1])
+        out[:, f] = mix(mix(pair[0] + seeds[f, 0]) + pair[1])
     return filled, out
 
 
 def sketches(documents: DataFrame, functions: int = SKETCHES) -> DataFrame:
-    """``doc_id``, a 128-bit ``content`` key, ``n_words``, ``sketch`` and ``bag`` of each document.
+    """``doc_id``, a 128-bit key ``h1, h2``, ``n_words`` and ``sketch`` of each document.
 
     Documents of the same words in the same order have the same key, whatever
     their case and punctuation.  Texts without a word are keyed by their bytes and
-    have no sketch; null texts are left out.  The bag counts the words in each of
-    ``BAG_CELLS`` cells, up to 255.
+    have no sketch; null texts are left out.  Different functions never give the
+    same hash but by chance.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -98,136 +101,187 @@ def sketches(documents: DataFrame, functions: int = SKETCHES) -> DataFrame:
                         spread = mix(hashes + mix((2 * place + k + 1).astype(np.uint64)))
                         content[filled, k] = np.add.reduceat(spread, rows[filled])
                 counts = np.diff(rows)
-                cells = np.repeat(np.arange(n), counts) * BAG_CELLS + (hashes % np.uint64(BAG_CELLS)).astype(np.int64)
-                bags = np.minimum(np.bincount(cells, minlength=n * BAG_CELLS), 255).astype(np.uint8)
                 ends = np.concatenate(([0], np.cumsum(np.where(counts > 0, functions, 0)))).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([
                     ids.slice(row, n), pa.array(content[:, 0].view(np.int64)),
                     pa.array(content[:, 1].view(np.int64)), pa.array(counts.astype(np.int64)),
-                    pa.ListArray.from_arrays(pa.array(ends), pa.array(sketch[filled].ravel())),
-                    pa.array([b.tobytes() for b in bags.reshape(n, BAG_CELLS)], pa.binary())],
-                    ["doc_id", "h1", "h2", "n_words", "sketch", "bag"])
+                    pa.ListArray.from_arrays(pa.array(ends), pa.array(sketch[filled].ravel()))],
+                    ["doc_id", "h1", "h2", "n_words", "sketch"])
 
-    schema = "doc_id long, h1 long, h2 long, n_words long, sketch array<long>, bag binary"
+    schema = "doc_id long, h1 long, h2 long, n_words long, sketch array<long>"
     rows = documents.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
     return rows.mapInArrow(encode, schema)
 
 
+def bags(documents: DataFrame) -> DataFrame:
+    """``doc_id`` and ``bag``: how many words, then how many pairs of neighbouring words, fall in each cell.
+
+    Counts stop at 255, so two bags never differ by more than their texts do.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, data, bounds in text_slices(batch.column(1)):
+                hashes, _, rows = word_hashes(data, bounds)
+                n = len(bounds) - 1
+                owner = np.repeat(np.arange(n), np.diff(rows))
+                inside = owner[1:] == owner[:-1]
+                parts = []
+                for cells, of, keys in ((WORD_CELLS, owner, hashes),
+                                        (PAIR_CELLS, owner[1:][inside], mix(mix(hashes[:-1]) + hashes[1:])[inside])):
+                    at = of * cells + (keys % np.uint64(cells)).astype(np.int64)
+                    parts.append(np.minimum(np.bincount(at, minlength=n * cells), 255).astype(np.uint8).reshape(n, cells))
+                yield pa.RecordBatch.from_arrays([
+                    batch.column(0).slice(row, n),
+                    pa.array([b.tobytes() for b in np.concatenate(parts, 1)], pa.binary())], ["doc_id", "bag"])
+
+    return documents.select("doc_id", "text").mapInArrow(count, "doc_id long, bag binary")
+
+
 def sketch_groups(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Groups ``(f, hash, step)`` of texts that agree on a sketch function, a row for each text in each.
+    """Groups ``(hash, step)`` of texts that agree on a sketch function, a row for each text in each.
 
     Groups are split by length, in steps as wide as the similarity allows and
     overlapping by one.  ``first`` is the group's first text by id.
     """
+    hashes = texts.where("n_words > 0").select("doc_id", "n_words", F.explode("sketch").alias("hash"))
+    shared = hashes.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
     step = F.floor(F.log("n_words") / -np.log(similarity)).cast("int")
-    agree = (texts.where("n_words > 0")
-             .select("doc_id", "n_words", step.alias("step"), F.posexplode("sketch").alias("f", "hash"))
-             .select("doc_id", "n_words", "f", "hash", F.explode(F.array("step", F.col("step") + 1)).alias("step")))
-    first = (agree.groupBy("f", "hash", "step")
+    agree = (hashes.join(shared, "hash").withColumn("step", F.explode(F.array(step, step + 1)))).checkpoint()
+    first = (agree.groupBy("hash", "step")
              .agg(F.min(F.struct("doc_id", "n_words")).alias("first"), F.count("*").alias("n")).where("n > 1"))
-    return agree.join(first.drop("n"), ["f", "hash", "step"]).where(F.col("doc_id") != F.col("first.doc_id"))
+    return agree.join(first.drop("n"), ["hash", "step"]).where(F.col("doc_id") != F.col("first.doc_id"))
 
 
 def candidates(groups: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Pairs ``(a, b)`` of each group's first text and its others, with how often they agree."""
-    return (groups.where(F.least("n_words", "first.n_words") >= similarity * F.greatest("n_words", "first.n_words"))
-            .groupBy(F.col("first.doc_id").alias("a"), F.col("doc_id").alias("b"))
-            .agg(F.countDistinct("f").alias("agreeing")))
+    """Pairs ``(a, b)`` of each group's first text and its others; a ``piece`` has one first text."""
+    pairs = (groups.where(F.least("n_words", "first.n_words") >= similarity * F.greatest("n_words", "first.n_words"))
+             .select(F.col("first.doc_id").alias("a"), F.col("doc_id").alias("b"), "n_words").distinct())
+    blocks = pairs.groupBy("a").agg(F.ceil(F.sum("n_words") / BLOCK_WORDS).alias("blocks"))
+    return (pairs.join(blocks, "a")
+            .select("a", "b", F.col("a").alias("part_a"), F.col("b").alias("part_b"),
+                    F.xxhash64("a", F.pmod(F.xxhash64("b"), "blocks")).alias("piece")))
 
 
-def further_candidates(groups: DataFrame, texts: DataFrame, parts: DataFrame,
+def further_candidates(groups: DataFrame, texts: DataFrame, documents: DataFrame, parts: DataFrame,
                        similarity: float = SIMILARITY, nearest_only: bool = False) -> DataFrame:
     """Pairs of a group's other texts that ``parts`` doesn't connect and that can be similar.
 
-    An edit moves at most two words between the cells of a bag, so texts whose bags
-    differ by more than the allowed edits need no alignment.  Large groups are
-    compared block by block.  With ``nearest_only``, a text is paired with the closest
-    bag of its own block alone; blocks differ from group to group, so a large
-    family of copies is connected by a few pairs for each text.
+    An edit moves at most two words and four word pairs between the cells of a bag,
+    so texts whose bags differ by more than the allowed edits need no alignment.
+    Texts that only have a passage in common differ in most of their word pairs.
+    Large groups are compared block by block, a pair only in the group of the first
+    function on which it agrees.  With ``nearest_only``, a text is paired
+    with the closest bag of its own block alone; blocks differ from group to group,
+    so a large family of copies is connected by a few pairs for each text.
     """
-    group = ["f", "hash", "step"]
-    members = (groups.select("doc_id", *group)
+    group = ["hash", "step"]
+    members = (groups.select("doc_id", "n_words", *group)
                .join(parts.withColumnsRenamed({"node": "doc_id", "component": "part"}), "doc_id", "left")
                .withColumn("part", F.coalesce("part", "doc_id")))
-    divided = (members.groupBy(group).agg(F.count("*").alias("n"), F.min("part").alias("low"), F.max("part").alias("high"))
-               .where("low < high").select(*group, F.ceil(F.col("n") / BLOCK_TEXTS).alias("blocks")))
-    rows = (members.join(divided, group).join(texts.select("doc_id", "n_words", "bag"), "doc_id")
+    divided = (members.groupBy(group).agg(F.count("*").alias("n"), F.min("part").alias("low"), F.max("part").alias("high"),
+                                             F.sum("n_words").alias("words"))
+               .where("low < high")
+               .select(*group, F.ceil(F.greatest(F.col("n") / BLOCK_TEXTS, F.col("words") / BLOCK_WORDS)).alias("blocks")))
+    open_members = members.join(divided, group).checkpoint()
+    contents = documents.select("doc_id", "text").join(
+        broadcast_if_small(open_members.select("doc_id").distinct()), "doc_id", "left_semi")
+    rows = (open_members.join(bags(contents).distinct(), "doc_id").join(texts.select("doc_id", "sketch"), "doc_id")
             .withColumn("block", F.pmod(F.xxhash64("doc_id", "hash"), "blocks"))
             .withColumn("other", F.col("block") if nearest_only else F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
             .select(*group, F.least("block", "other").alias("p"), F.greatest("block", "other").alias("q"),
-                    "block", "doc_id", "part", "n_words", "bag"))
+                    "block", "doc_id", "part", "n_words", "bag", "sketch"))
 
     def compare(table: pa.Table) -> pa.Table:
+        group_hash, group_step = table["hash"][0].as_py(), table["step"][0].as_py()
         p, q, block, ids, part, words = (table[c].to_numpy() for c in ("p", "q", "block", "doc_id", "part", "n_words"))
-        bags = np.frombuffer(b"".join(table["bag"].to_pylist()), np.uint8).reshape(-1, BAG_CELLS).astype(np.int16)
+        cells = np.frombuffer(b"".join(table["bag"].to_pylist()), np.uint8).reshape(len(ids), -1).astype(np.int16)
+        of_words, of_pairs = cells[:, :WORD_CELLS], cells[:, WORD_CELLS:]
+        sketch = table["sketch"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+        function = np.argmax(sketch == group_hash, 1)
+        steps = np.floor(np.log(words) / -np.log(similarity)).astype(int)
         pairs = [np.zeros((0, 2), np.int64)]
         for i in np.flatnonzero(block == p):
             longest = np.maximum(words, words[i])
             # of a block with itself, each pair once
             at = np.flatnonzero(((ids > ids[i]) if p[i] == q[i] else (block == q)) & (part != part[i])
                                 & (np.minimum(words, words[i]) >= similarity * longest))
-            moved = np.abs(bags[at] - bags[i]).sum(1) + np.abs(words[at] - words[i])
-            close = moved <= 2 * ((1 - similarity) * longest[at] + 1e-9).astype(np.int64)
-            at = at[close]
+            edits = ((1 - similarity) * longest + 1e-9).astype(np.int64)
+            moved = np.abs(of_words[at] - of_words[i]).sum(1) + np.abs(words[at] - words[i])
+            at, moved = at[moved <= 2 * edits[at]], moved[moved <= 2 * edits[at]]
+            close = np.abs(of_pairs[at] - of_pairs[i]).sum(1) + np.abs(words[at] - words[i]) <= 4 * edits[at]
+            at, moved = at[close], moved[close]
+            if not nearest_only:
+                here = ((np.argmax(sketch[at] == sketch[i], 1) == function[i])
+                        & (np.maximum(steps[at], steps[i]) == group_step))
+                at = at[here]
             if nearest_only and len(at):
-                at = at[[np.lexsort((ids[at], moved[close]))[0]]]
-            pairs.append(np.stack([np.minimum(ids[at], ids[i]), np.maximum(ids[at], ids[i])], 1))
-        a, b = np.concatenate(pairs).T
-        return pa.table({"a": pa.array(a), "b": pa.array(b)})
+                at = at[[np.lexsort((ids[at], moved))[0]]]
+            pairs.append(np.stack([np.full(len(at), i), at], 1))
+        a, b = np.concatenate(pairs).astype(np.int64).T
+        a, b = np.where(ids[a] < ids[b], a, b), np.where(ids[a] < ids[b], b, a)
+        return pa.table({"a": ids[a], "b": ids[b], "part_a": part[a], "part_b": part[b],
+                         "hash": np.full(len(a), group_hash), "p": p[a], "q": q[a]})
 
-    return (rows.groupBy(*group, "p", "q").applyInArrow(compare, "a long, b long")
-            .groupBy("a", "b").agg(F.count("*").alias("agreeing")))
+    return (rows.groupBy(*group, "p", "q")
+            .applyInArrow(compare, "a long, b long, part_a long, part_b long, hash long, p long, q long")
+            .groupBy("a", "b", "part_a", "part_b").agg(F.min(F.xxhash64("hash", "p", "q")).alias("piece")))
+
+
+def _common(x: np.ndarray, y: np.ndarray) -> int:
+    """How many values two arrays have in common, repeats counted."""
+    kinds, n = np.unique(x, return_counts=True)
+    y = np.sort(y)
+    return int(np.minimum(n, np.searchsorted(y, kinds, "right") - np.searchsorted(y, kinds, "left")).sum())
+
+
+def _close(x: np.ndarray, y: np.ndarray, similarity: float) -> bool:
+    longest = max(len(x), len(y))
+    limit = int((1 - similarity) * longest + 1e-9)
+    # an edit costs at most one common word and two common word pairs
+    if longest - _common(x, y) > limit:
+        return False
+    pairs = (mix(w[:-1]) + w[1:] for w in (x, y))
+    if longest > 10 and _common(*pairs) < longest - 1 - 2 * limit:
+        return False
+    return edit_distance(x.tolist(), y.tolist(), limit) <= limit
 
 
 def similar(pairs: DataFrame, documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Those pairs ``(a, b)`` whose texts keep ``similarity`` of the longer one's words aligned.
+    """Links ``(a, b)`` that connect all texts of ``pairs`` with ``similarity`` of the longer one's words aligned.
 
-    Few texts are in a pair, so the others are left out before the joins.
+    The pairs of a piece are aligned together, so each text travels once for a piece
+    and not once for a pair.  Pairs whose parts the piece has already connected are
+    left out.  Few texts are in a pair; the others are dropped before the join.
     """
-    pairs = pairs.select("a", "b").checkpoint()
-    paired = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = documents.select("doc_id", "text").join(broadcast_if_small(paired), "doc_id", "left_semi")
-    with_b = pairs.join(texts.withColumnsRenamed({"doc_id": "b", "text": "text_b"}), "b")
-    both = with_b.join(texts.withColumnsRenamed({"doc_id": "a", "text": "text_a"}), "a")
-
-    def words(column: pa.Array) -> Iterator[np.ndarray]:
-        for _, data, bounds in text_slices(column):
+    pairs = pairs.checkpoint()
+    wanted = pairs.select(F.col("piece").alias("place"), F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    texts = (documents.select("doc_id", "text").where("text IS NOT NULL")
+             .join(broadcast_if_small(wanted.select("doc_id").distinct()), "doc_id", "left_semi")
+             .join(wanted, "doc_id"))
+
+    def align(pairs: pa.Table, texts: pa.Table) -> pa.Table:
+        words: dict[int, list[np.ndarray]] = {}
+        ids = texts["doc_id"].to_pylist()
+        for row, data, bounds in text_slices(texts["text"].combine_chunks()):
             hashes, _, rows = word_hashes(data, bounds)
             for i in range(len(bounds) - 1):
-                yield hashes[rows[i]:rows[i + 1]]
-
-    def close(x: np.ndarray, y: np.ndarray) -> bool:
-        longest = max(len(x), len(y))
-        limit = int((1 - similarity) * longest + 1e-9)
-        # each edit breaks at most two word pairs, so close texts share most of theirs
-        a, b = (np.sort(mix(w[:-1]) + w[1:]) for w in (x, y))
-        if longest > 10:
-            kinds, n = np.unique(a, return_counts=True)
-            m = np.searchsorted(b, kinds, "right") - np.searchsorted(b, kinds, "left")
-            if np.minimum(n, m).sum() < longest - 1 - 2 * limit:
-                return False
-        return edit_distance(x.tolist(), y.tolist(), limit) <= limit
+                words.setdefault(ids[row + i], []).append(hashes[rows[i]:rows[i + 1]])
+        root: dict[int, int] = {}
 
-    @F.arrow_udf("boolean")
-    def aligned(left: pa.Array, right: pa.Array) -> pa.Array:
-        return pa.array([close(x, y) for x, y in zip(words(left), words(right))], pa.bool_())
+        def find(part: int) -> int:
+            while (up := root.get(part, part)) != part:
+                root[part] = part = root.get(up, up)
+            return part
 
-    return both.where(aligned("text_a", "text_b")).select("a", "b")
+        links = []
+        for a, b, part_a, part_b in zip(*(pairs[c].to_pylist() for c in ("a", "b", "part_a", "part_b"))):
+            one, two = find(part_a), find(part_b)
+            if one != two and any(_close(x, y, similarity) for x in words[a] for y in words[b]):
+                root[one] = two
+                links.append((a, b))
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
-
-def add_links(links: DataFrame, pairs: DataFrame, documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """``links`` with the similar ones of ``pairs``, as far as they are needed to connect their texts.
-
-    One pair for each text is aligned first; pairs that its links already connect are not.
-    """
-    best = pairs.groupBy("b").agg(F.max_by("a", F.struct("agreeing", -F.col("a"))).alias("a"))
-    links = links.unionByName(similar(best, documents, similarity)).checkpoint()
-    parts = connected_components(links)
-    rest = (pairs.join(best, ["a", "b"], "left_anti")
-            .join(parts.withColumnsRenamed({"node": "a", "component": "part_a"}), "a", "left")
-            .join(parts.withColumnsRenamed({"node": "b", "component": "part_b"}), "b", "left")
-            .where(~F.coalesce(F.col("part_a") == F.col("part_b"), F.lit(False))).select("a", "b"))
-    return links.unionByName(similar(rest, documents, similarity)).checkpoint()
+    return pairs.groupBy("piece").cogroup(texts.groupBy("place")).applyInArrow(align, "a long, b long")
 
 
 def duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -242,15 +296,14 @@ def duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY) -> D
     keyed = sketches(documents).checkpoint()
     # written, so that the join back to a text with very many copies can be split
     texts = (keyed.groupBy("h1", "h2", "n_words")
-             .agg(F.min_by("sketch", "doc_id").alias("sketch"), F.min_by("bag", "doc_id").alias("bag"),
+             .agg(F.min_by("sketch", "doc_id").alias("sketch"),
                   F.min("doc_id").alias("doc_id")).checkpoint())
     groups = sketch_groups(texts, similarity).checkpoint()
-    pairs = candidates(groups, similarity).checkpoint()
-    links = add_links(pairs.select("a", "b").limit(0), pairs, documents, similarity)
+    links = similar(candidates(groups, similarity), documents, similarity).checkpoint()
     # texts can match each other though their group's first text matches only one of them, or none
     for nearest_only in (True, False):
-        further = further_candidates(groups, texts, connected_components(links), similarity, nearest_only).checkpoint()
-        links = add_links(links, further, documents, similarity)
+        further = further_candidates(groups, texts, documents, connected_components(links), similarity, nearest_only)
+        links = links.unionByName(similar(further, documents, similarity)).checkpoint()
     parts = connected_components(links)
     members = keyed.join(texts.select("h1", "h2", "n_words", F.col("doc_id").alias("node")), ["h1", "h2", "n_words"])
     return (members.join(parts, "node", "left")
