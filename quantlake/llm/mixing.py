@@ -21,13 +21,19 @@ SMOOTHING = 0.5
 
 
 def whole_slots(weights: list[float], period: int) -> list[int]:
-    """Slots of a period for each weight: in proportion, at least one, ``period`` in total."""
+    """Slots of a period for each weight: its exact share rounded down or up, ``period`` in total.
+
+    A share below one slot still gets one, taken from the sources that are furthest
+    above their share.
+    """
     total = sum(weights)
-    exact = [w / total * (period - len(weights)) for w in weights]
-    slots = [1 + int(x) for x in exact]
-    by_rest = sorted(range(len(exact)), key=lambda i: int(exact[i]) - exact[i])
-    for i in by_rest[:period - sum(slots)]:
+    exact = [w / total * period for w in weights]
+    slots = [max(1, int(x)) for x in exact]
+    by_rest = sorted(range(len(exact)), key=lambda i: slots[i] - exact[i])
+    for i in by_rest[:max(0, period - sum(slots))]:
         slots[i] += 1
+    while sum(slots) > period:
+        slots[max((i for i, n in enumerate(slots) if n > 1), key=lambda i: slots[i] - exact[i])] -= 1
     return slots
 
 
@@ -79,6 +85,7 @@ def mix(documents: DataFrame, weights: dict[str | None, float], block_documents:
     weight under the key None or else what the others leave of 1.  No document is
     dropped or repeated: once a source has run out, its slots stay empty and the
     others keep their proportions.  Documents of a source follow in the order of a hash.
+    Columns of the documents that have one of the four names are replaced.
     """
     spark = documents.sparkSession
     named = sorted((s for s in weights if s is not None and weights[s] > 0))

@@ -46,6 +46,19 @@ def test_schedule_stays_within_a_block_of_the_targets():
             assert all(abs(g - n * (slot + 1) / 200) < 1 for g, n in zip(given, slots))
 
 
+def test_slots_follow_exact_weights_of_uneven_sources():
+    draw = random.Random(5)
+    cases = [[0.69] + [0.31 / 300] * 300] + [[draw.random() ** 4 + 0.01 for _ in range(60)] for _ in range(40)]
+    for weights in cases:
+        exact = [w / sum(weights) * 1000 for w in weights]
+        slots = mixing.whole_slots(weights, 1000)
+        assert sum(slots) == 1000 and min(slots) > 0
+        if min(exact) >= 1:
+            assert all(abs(n - x) < 1 for n, x in zip(slots, exact))
+    # shares below one slot
+    assert mixing.whole_slots([1.0, 1e-9, 1e-9], 10) == [8, 1, 1]
+
+
 def test_mix_keeps_every_document(spark):
     rows = [(i, "t", "big" if i % 3 else None if i % 2 else f"s{i % 5}", 1) for i in range(900)]
     documents = spark.createDataFrame(rows, "doc_id long, text string, source string, slot int")
