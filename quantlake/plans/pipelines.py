@@ -5,12 +5,14 @@ appends snapshot facts and merges candles into a partitioned candle store,
 then returns a load summary (one row per dataset).  Table paths are
 parameters; the ``(spark, root)`` entry points run against working copies
 of a data folder's tables in a new folder under the shared checkpoint
-folder, so the stored tables are never modified.  A rerun with the same
-landings leaves every keyed table unchanged.
+folder, so the stored tables are never modified.  Given the output folder of
+an earlier run, they go on from its tables.  The market update and the account
+load then read only landing files that have come since, so a rerun adds nothing.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,9 +34,10 @@ from quantlake.schemas import (BALANCE_BLOCKS, BALANCE_FIELD_MAP, CANDLE_KEY, FU
                                QUOTE_HISTORY)
 from quantlake.session import work_path
 from quantlake.sources import sinks
-from quantlake.sources.tables import read_table
+from quantlake.sources.tables import read_table, table_path
 from quantlake.streaming.candles import (CANDLE_PARTITIONS, CANDLE_SORT, candle_period,
                                          read_store, reload_candles, upsert_candles)
+from quantlake.streaming.landings import load_new_landings
 
 UTC = timezone.utc
 # Clock of the scheduled runs.
@@ -42,6 +45,10 @@ RUN_TIME = datetime(2024, 12, 1, tzinfo=UTC)
 BACKFILL_END = date(2024, 11, 29)
 
 SUMMARY_SCHEMA = "dataset string, rows bigint"
+MARKET_COUNTS = ["instruments_new", "instruments_in_feed", "fundamentals_appended", "quotes_appended",
+                 "minute_candles_upserted", "instruments_with_new_candles"]
+ACCOUNT_COUNTS = ["accounts", "instruments_new", "positions_appended", "positions_rejected",
+                  "balance_rows_appended", "aggregated_balances_appended"]
 
 
 def _summary(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
@@ -56,10 +63,13 @@ def seed_candle_store(candles: DataFrame, path: str) -> None:
 
 
 def _working_copies(spark: SparkSession, root: str, out: str) -> dict[str, str]:
+    """Paths of the master and the candle store below ``out``, copied there unless an earlier run did."""
     paths = {"instrument_master": f"{out}/instrument_master", "price_history": f"{out}/price_history"}
-    sinks.write_table(read_table(spark, root, "instrument_master"), paths["instrument_master"],
-                      "replace")
-    seed_candle_store(read_table(spark, root, "price_history"), paths["price_history"])
+    if not sinks.path_exists(spark, f"{paths['instrument_master']}/_SUCCESS"):
+        sinks.write_table(read_table(spark, root, "instrument_master"), paths["instrument_master"],
+                          "replace")
+    if not sinks.path_exists(spark, f"{paths['price_history']}/_SUCCESS"):
+        seed_candle_store(read_table(spark, root, "price_history"), paths["price_history"])
     return paths
 
 
@@ -69,17 +79,39 @@ def _current_master(spark: SparkSession, master_path: str, out: str) -> DataFram
     return spark.read.parquet(newer if sinks.path_exists(spark, newer) else master_path)
 
 
-def _append(rows: DataFrame, path: str) -> int:
-    """Append rows computed once and return their number."""
+def _append(rows: DataFrame, path: str, load: int | None = None) -> int:
+    """Append rows computed once and return their number.
+
+    The rows of a numbered load have a partition of their own, which a repeated load replaces.
+    """
     rows = rows.checkpoint(eager=True)
-    sinks.write_table(rows, path, "append")
+    if load is None:
+        sinks.write_table(rows, path, "append")
+    else:
+        sinks.write_table(rows, f"{path}/load={load}", "replace")
     return rows.count()
 
 
+def _load_once(spark: SparkSession, root: str, out: str, counts: list[str],
+               run: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
+    """Run a load over the landing files new since the last run into ``out``; its summary, 0 without any."""
+    total = dict.fromkeys(counts, 0)
+
+    def load(landed: DataFrame, number: int) -> None:
+        landed = landed.checkpoint(eager=True)
+        for name, rows in run(landed, number).collect():
+            # accounts are counted over the whole table, all else for each load
+            total[name] = rows if name == "accounts" else total[name] + rows
+
+    load_new_landings(spark, table_path(root, "landed_payloads"), f"{out}/landings_loaded", load)
+    return _summary(spark, total)
+
+
 # ----------------------------------------------------------- market update
 
 def run_market_update(spark: SparkSession, landed: DataFrame, master_path: str, store_path: str,
-                      out: str, now: datetime = RUN_TIME) -> DataFrame:
+                      out: str, now: datetime = RUN_TIME, start: datetime | None = None,
+                      symbols: list[str] | None = None, load: int | None = None) -> DataFrame:
     """Refresh instruments, append fundamentals and quotes, upsert new minute candles.
 
     1. Instrument payloads upsert the dimension (new keys get new ids; only
@@ -92,27 +124,35 @@ def run_market_update(spark: SparkSession, landed: DataFrame, master_path: str,
        and merged into the candle store (latest landing wins across loads).
        Marks are read only from store partitions on or after the load's
        first candle date.
+
+    ``start`` leaves out candles up to that time, ``symbols`` everything of other
+    symbols.  ``load`` numbers the load, so that a repeated one appends nothing twice.
     """
+    def asked(rows: DataFrame) -> DataFrame:
+        return rows if symbols is None else rows.where(F.col("symbol").isin(symbols))
+
     before = _current_master(spark, master_path, out)
-    feed = D.latest_rows(I.ingest_instruments(landed), D.INSTRUMENT_KEY,
+    feed = D.latest_rows(asked(I.ingest_instruments(landed)), D.INSTRUMENT_KEY,
                          ["last_seen_at", "payload_id", "position"])
     supplied = ["cusip", "description", "exchange", "first_seen_at", "last_seen_at"]
     master = D.upsert_dimension(before, feed, D.INSTRUMENT_KEY, supplied)
-    attrs = D.latest_rows(I.ingest_quote_attributes(landed), ["symbol"],
+    attrs = D.latest_rows(asked(I.ingest_quote_attributes(landed)), ["symbol"],
                           ["last_seen_at", "payload_id"])
     master = D.enrich_by_symbol(master, attrs, ["asset_main_type", "asset_sub_type", "quote_type",
                                                 "ssid", "realtime", "last_seen_at"])
     master = W.conform_to_table(master, INSTRUMENT).checkpoint(eager=True)
 
-    fundamentals = W.conform_to_table(D.resolve_by_key(I.ingest_fundamentals(landed), master),
+    fundamentals = W.conform_to_table(D.resolve_by_key(asked(I.ingest_fundamentals(landed)), master),
                                       FUNDAMENTAL_HISTORY)
-    quotes = W.conform_to_table(D.resolve_by_symbol(I.ingest_quotes(landed), master),
+    quotes = W.conform_to_table(D.resolve_by_symbol(asked(I.ingest_quotes(landed)), master),
                                 QUOTE_HISTORY)
-    n_fundamentals = _append(fundamentals, f"{out}/fundamental_history")
-    n_quotes = _append(quotes, f"{out}/quote_history")
+    n_fundamentals = _append(fundamentals, f"{out}/fundamental_history", load)
+    n_quotes = _append(quotes, f"{out}/quote_history", load)
 
-    minute = D.coded_candles(I.ingest_candles(landed).where(
+    minute = D.coded_candles(asked(I.ingest_candles(landed)).where(
         F.col("frequency_type_code") == "minute"), master)
+    if start is not None:
+        minute = minute.where(F.col("candle_time") > F.lit(start).cast("timestamp"))
     # Only marks at or after the load's earliest candle can reject one of
     # its candles, so the store is read from that date's partition on.
     first_day = minute.agg(F.min(utc_date("candle_time"))).first()[0]
@@ -138,22 +178,26 @@ def run_market_update(spark: SparkSession, landed: DataFrame, master_path: str,
 
 
 def market_data_update(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Scheduled market update over working copies of a data folder's tables."""
+    """Scheduled market update over working copies of a data folder's tables.
+
+    A further run into the same ``out`` loads only landing files that are new since.
+    """
     out = out or work_path(spark, "market_update")
     paths = _working_copies(spark, root, out)
-    return run_market_update(spark, read_table(spark, root, "landed_payloads"),
-                             paths["instrument_master"], paths["price_history"], out)
+    return _load_once(spark, root, out, MARKET_COUNTS, lambda landed, load: run_market_update(
+        spark, landed, paths["instrument_master"], paths["price_history"], out, load=load))
 
 
 # --------------------------------------------------------- account snapshot
 
 def run_account_snapshot_load(spark: SparkSession, landed: DataFrame, master_path: str,
-                              out: str) -> DataFrame:
+                              out: str, load: int | None = None) -> DataFrame:
     """Upsert accounts and held instruments, then append positions and balances.
 
     Every account of every payload is loaded (not only the first), and the
     aggregated balance carries its account id.  Positions and balances whose
     account or instrument cannot be resolved are written to reject tables.
+    ``load`` numbers the load, so that a repeated one appends nothing twice.
     """
     store_rejects(landed.where(F.col("dataset") == "accounts"), out)
     accounts = load_accounts(landed, out).checkpoint(eager=True)
@@ -176,35 +220,34 @@ def run_account_snapshot_load(spark: SparkSession, landed: DataFrame, master_pat
                              ["payload_id", "account_position", "position"], "left_anti")
     measures = [c for _, c in POSITION_FIELD_MAP]
     n_positions = _append(resolved.select("as_of_time", "account_id", "instrument_id", *measures),
-                          f"{out}/position")
-    n_rejects = _append(rejects, f"{out}/position_rejects")
+                          f"{out}/position", load)
+    n_rejects = _append(rejects, f"{out}/position_rejects", load)
 
     balances = I.ingest_balances(landed).join(acct_ids, "account_number")
     fields = [c for _, c in BALANCE_FIELD_MAP]
-    for _, block in BALANCE_BLOCKS:
-        sinks.write_table(balances.where(F.col("block") == block)
-                          .select("as_of_time", "account_id", *fields),
-                          f"{out}/account_{block}_balances", "append")
+    n_balances = sum(_append(balances.where(F.col("block") == block).select("as_of_time", "account_id", *fields),
+                             f"{out}/account_{block}_balances", load) for _, block in BALANCE_BLOCKS)
     aggregated = I.ingest_aggregated_balance(landed).join(acct_ids, "account_number").select(
         "as_of_time", "account_id", "current_liquidation_value", "liquidation_value")
-    sinks.write_table(aggregated, f"{out}/aggregated_balance", "append")
+    n_aggregated = _append(aggregated, f"{out}/aggregated_balance", load)
     return _summary(spark, {
         "accounts": n_accounts,
         "instruments_new": n_instruments,
         "positions_appended": n_positions,
         "positions_rejected": n_rejects,
-        "balance_rows_appended": balances.count(),
-        "aggregated_balances_appended": aggregated.count(),
+        "balance_rows_appended": n_balances,
+        "aggregated_balances_appended": n_aggregated,
     })
 
 
 def account_snapshot_load(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Load every landed account payload against a working copy of the master."""
+    """Load every landed account payload against the stored master.
+
+    A further run into the same ``out`` loads only landing files that are new since.
+    """
     out = out or work_path(spark, "account_load")
-    master_path = f"{out}/instrument_master"
-    sinks.write_table(read_table(spark, root, "instrument_master"), master_path, "replace")
-    return run_account_snapshot_load(spark, read_table(spark, root, "landed_payloads"),
-                                     master_path, out)
+    return _load_once(spark, root, out, ACCOUNT_COUNTS, lambda landed, load: run_account_snapshot_load(
+        spark, landed, table_path(root, "instrument_master"), out, load))
 
 
 # ------------------------------------------------------------- backfills
@@ -215,15 +258,23 @@ def _universe_instruments(watch_list: DataFrame, master: DataFrame) -> DataFrame
 
 
 def run_daily_history_backfill(spark: SparkSession, landed: DataFrame, watch_list: DataFrame,
-                               master: DataFrame, store_path: str) -> DataFrame:
+                               master: DataFrame, store_path: str, start_date: date | None = None,
+                               end_date: date | None = None) -> DataFrame:
     """Replace the daily candles of loaded universe instruments with the landed daily history.
 
     Minute and weekly candles, and daily candles of instruments not in the
     load, are untouched; only partitions with loaded instruments are rewritten.
+    ``start_date`` and ``end_date`` limit the history that is loaded, both included.
     """
+    if start_date and end_date and start_date > end_date:
+        raise ValueError(f"start_date {start_date} is after end_date {end_date}")
     instruments = _universe_instruments(watch_list, master)
     load = D.coded_candles(I.ingest_candles(landed).where(F.col("frequency_type_code") == "daily"),
                            instruments)
+    if start_date:
+        load = load.where(utc_date("candle_time") >= F.lit(start_date))
+    if end_date:
+        load = load.where(utc_date("candle_time") <= F.lit(end_date))
     load = reload_candles(spark, W.conform_to_table(first_in_load(load), PRICE_HISTORY), store_path)
     return _summary(spark, {
         "symbols_in_universe": instruments.select("symbol").distinct().count(),
@@ -245,12 +296,13 @@ def daily_history_backfill(spark: SparkSession, root: str, out: str | None = Non
 
 def run_minute_history_backfill(spark: SparkSession, landed: DataFrame, watch_list: DataFrame,
                                 master: DataFrame, store_path: str, end_date: date = BACKFILL_END,
-                                prune_covered_daily: bool = True) -> DataFrame:
-    """Backward minute backfill: finest frequency per window, six-empty-window stop, upsert.
+                                prune_covered_daily: bool = True, window_days: int = H.BACKWARD_WINDOW_DAYS,
+                                empty_windows: int = H.EMPTY_WINDOWS_TO_STOP) -> DataFrame:
+    """Backward minute backfill: finest frequency per window, stop after empty windows, upsert.
 
-    Landed minute candles of universe instruments are placed in 10-day
-    windows going back from ``end_date``; per window only the finest
-    frequency is kept; windows after each instrument's stop are dropped; the
+    Landed minute candles of universe instruments are placed in windows of
+    ``window_days`` going back from ``end_date``; per window only the finest
+    frequency is kept; windows after ``empty_windows`` empty ones in a row are dropped; the
     rest is merged into the store.  Daily candles on dates the loaded
     minutes cover are then pruned (opt-out).
     """
@@ -258,10 +310,10 @@ def run_minute_history_backfill(spark: SparkSession, landed: DataFrame, watch_li
     rows = D.coded_candles(I.ingest_candles(landed).where(F.col("frequency_type_code") == "minute"),
                            instruments)
     rows = W.conform_to_table(first_in_load(rows), PRICE_HISTORY)
-    finest = H.finest_available_frequency(rows, end_date).select(
+    finest = H.finest_available_frequency(rows, end_date, window_days).select(
         "instrument_id", "window_index", F.col("frequency").alias("_finest"))
-    stops = H.empty_streak_cutoff(rows, end_date).select("instrument_id", "stop_index")
-    k = H.backward_window_index(utc_date("candle_time"), end_date)
+    stops = H.empty_streak_cutoff(rows, end_date, window_days, empty_windows).select("instrument_id", "stop_index")
+    k = H.backward_window_index(utc_date("candle_time"), end_date, window_days)
     kept = (rows.withColumn("window_index", k)
             .join(finest, ["instrument_id", "window_index"])
             .where(F.col("frequency") == F.col("_finest"))

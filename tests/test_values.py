@@ -61,7 +61,7 @@ def test_accounts_keep_their_ids_across_loads(spark, root):
     for day, accounts in ((1, ("M1", "M2")), (2, ("A0", "M1"))):
         landed = spark.createDataFrame([(day, "accounts", datetime(2024, 9, day), {}, body(*accounts))], schema)
         summary = dict(pipelines.run_account_snapshot_load(spark, landed, f"{root}/instrument_master.parquet", out).collect())
-        latest = spark.read.parquet(f"{out}/securities_account").where(F.col("load") == day)
+        latest = spark.read.parquet(f"{out}/securities_account")
         stored[day] = {r.account_number: r.id for r in latest.collect()}
     assert stored == {1: {"M1": 1, "M2": 2}, 2: {"M1": 1, "M2": 2, "A0": 3}}
     assert summary["accounts"] == 3 and summary["positions_appended"] == 0
