@@ -18,7 +18,7 @@ from quantlake.functions.time import epoch_millis, instant_text, utc_date
 from quantlake.operators.candles import (current_candles, first_landing, high_water_marks,
                                          vendor_daily_candles)
 from quantlake.operators.joins import broadcast_if_small
-from quantlake.schemas import DAY_PERIODS, MINUTE_FREQUENCIES, VALID_FREQUENCIES, VALID_PERIODS, \
+from quantlake.schemas import CANDLE_KEY, DAY_PERIODS, MINUTE_FREQUENCIES, PRICE_HISTORY, VALID_FREQUENCIES, VALID_PERIODS, \
     YEAR_PERIODS
 
 # Minute history is requested in windows of ten days less a minute.
@@ -336,3 +336,19 @@ def universe_load_report(universe: DataFrame, instruments: DataFrame, marks: Dat
               .when(new > 0, "loaded").otherwise("empty"))
     return rows.join(found, "instrument_id", "left").select(
         "symbol", "instrument_id", "load_from", new.alias("new_candles"), status.alias("status"))
+
+
+def missing_candles(candles: DataFrame, store: DataFrame, start_date: date, end_date: date) -> DataFrame:
+    """Landed candles of these UTC dates, both included, whose key the store lacks.
+
+    It doesn't matter where an instrument's latest stored candle lies, so gaps behind it
+    are found too.  Of a key landed repeatedly the latest landing counts, within it the
+    first position.
+    """
+    inside = utc_date("candle_time").between(F.lit(start_date), F.lit(end_date))
+    place = F.struct("fetched_at", "payload_id", -F.col("position"))
+    columns = [c for c in PRICE_HISTORY.names if c not in CANDLE_KEY]
+    landed = (candles.where(inside & F.col("frequency").isNotNull())
+              .groupBy(*CANDLE_KEY).agg(F.max_by(F.struct(*columns), place).alias("_c"))
+              .select(*CANDLE_KEY, "_c.*"))
+    return landed.join(store.where(inside).select(*CANDLE_KEY), CANDLE_KEY, "left_anti")

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quantlake.operators import holdings
 from quantlake.operators import ingest as I
 from quantlake.operators import portfolio
 from quantlake.operators.tables import number_in_order
+from quantlake.plans.analytics import return_volatility
+from quantlake.plans.views import fact_fundamental_latest
 from quantlake.session import checkpoint_root, work_path
 from quantlake.sources import sinks
 from quantlake.sources.tables import read_table
@@ -76,3 +81,19 @@ def portfolio_performance(spark: SparkSession, root: str) -> DataFrame:
 def realized_gains(spark: SparkSession, root: str) -> DataFrame:
     """Profit or loss of every closing trade, first in, first out."""
     return portfolio.realized_gains(read_table(spark, root, "landed_payloads"))
+
+
+def _holdings(spark: SparkSession, root: str) -> DataFrame:
+    checkpoint_root(spark)
+    return holdings.latest_holdings(read_table(spark, root, "landed_payloads"), read_table(spark, root, "instrument_master"))
+
+
+def holding_correlations(spark: SparkSession, root: str) -> DataFrame:
+    """How diversified each account is: correlations of what it holds."""
+    return holdings.holding_correlations(_holdings(spark, root), return_volatility(spark, root))
+
+
+def expected_dividends(spark: SparkSession, root: str, start: date = date(2024, 12, 1),
+                       end: date = date(2025, 11, 30)) -> DataFrame:
+    """Dividends that each account can expect from what it holds."""
+    return holdings.expected_dividends(_holdings(spark, root), fact_fundamental_latest(spark, root), start, end)

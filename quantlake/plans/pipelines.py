@@ -355,3 +355,31 @@ def minute_history_backfill(spark: SparkSession, root: str, out: str | None = No
                                        read_table(spark, root, "watch_list"),
                                        spark.read.parquet(paths["instrument_master"]),
                                        paths["price_history"])
+
+
+# ------------------------------------------------------------- gap repair
+
+def repair_candle_gaps(spark: SparkSession, landed: DataFrame, symbols: DataFrame, master: DataFrame,
+                       store_path: str, start_date: date, end_date: date) -> DataFrame:
+    """Add landed candles of ``symbols`` that the store lacks, and return them.
+
+    Stored candles never change.  Only keys of partitions in the range are read.
+    """
+    asked = broadcast_if_small(symbols.select("symbol").distinct())
+    candles = D.coded_candles(I.ingest_candles(landed).join(asked, "symbol", "left_semi"), master)
+    periods = F.col("candle_period").between(F.trunc(F.lit(start_date), "year"), F.lit(end_date))
+    missing = H.missing_candles(candles, read_store(spark, store_path).where(periods), start_date, end_date)
+    missing = W.conform_to_table(missing, PRICE_HISTORY).checkpoint(eager=True)
+    sinks.write_table(missing.withColumn("candle_period", candle_period()), store_path, "append",
+                      CANDLE_PARTITIONS, CANDLE_SORT)
+    return missing
+
+
+def candle_gap_repair(spark: SparkSession, root: str, out: str | None = None, start_date: date = date(2024, 9, 3),
+                      end_date: date = BACKFILL_END) -> DataFrame:
+    """Fill the gaps of active watch-list symbols in a working copy of the candle store."""
+    paths = _working_copies(spark, root, out or work_path(spark, "gap_repair"))
+    return repair_candle_gaps(spark, read_table(spark, root, "landed_payloads"),
+                              read_table(spark, root, "watch_list").where("is_active"),
+                              spark.read.parquet(paths["instrument_master"]), paths["price_history"],
+                              start_date, end_date)
