@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quantlake.llm.alignment import edit_distance
@@ -28,6 +28,7 @@ WORD_CELLS = 256
 PAIR_CELLS = 512
 BLOCK_TEXTS = 1000               # texts compared with each other in one piece,
 BLOCK_WORDS = 200_000            # and their words
+DEALS = 3                        # blocks in which a text looks for its closest one
 _POSITION_BITS = np.uint64(28)
 
 
@@ -162,69 +163,94 @@ def candidates(groups: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
                     F.xxhash64("a", F.pmod(F.xxhash64("b"), "blocks")).alias("piece")))
 
 
-def further_candidates(groups: DataFrame, texts: DataFrame, documents: DataFrame, parts: DataFrame,
+def meeting_places(groups: DataFrame, parts: DataFrame) -> DataFrame:
+    """``doc_id``, ``n_words``, ``home`` and ``place``: where texts meet, so that all pairs of every group do.
+
+    Groups whose texts ``parts`` connects are left out.  Similar texts share dozens of
+    groups, so not every group is a place for all of its texts.  A text's home is its
+    largest group.  The texts of a group that have its most frequent home meet there;
+    the others visit that home, and meet each other in the group.  A group stays a place
+    for all of its texts where that sends fewer of them.
+    """
+    members = (groups.select("doc_id", "n_words", F.xxhash64("hash", "step").alias("place"))
+               .join(parts.withColumnsRenamed({"node": "doc_id", "component": "part"}), "doc_id", "left")
+               .withColumn("part", F.coalesce("part", "doc_id")))
+    divided = (members.groupBy("place").agg(F.count("*").alias("n"), F.min("part").alias("low"), F.max("part").alias("high"),
+                                            _blocks().alias("blocks"))
+               .where("low < high").select("place", F.struct("n", "place", "blocks").alias("own")))
+    at_home = (members.drop("part").join(divided, "place")
+               .withColumn("home", F.max("own").over(Window.partitionBy("doc_id"))).checkpoint())
+    most = (at_home.groupBy("place", "home").count()
+            .groupBy("place").agg(F.max(F.struct("count", "home")).alias("most")))
+    away, others = F.col("home.place") != F.col("most.home.place"), F.col("own.n") - F.col("most.count")
+    fewer = others * F.col("most.home.blocks") < F.col("own.n") * F.col("own.blocks")
+    native = F.col("home.place") == F.col("place")
+    return (at_home.join(most, "place")
+            .select("doc_id", "n_words", F.col("home.place").alias("home"), F.explode(F.array_compact(F.array(
+                F.when(native | ~fewer | (away & (others > 1)), F.col("place")),
+                F.when(fewer & away, F.col("most.home.place"))))).alias("place"))
+            .distinct())
+
+
+def _blocks() -> Column:
+    return F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("n_words") / BLOCK_WORDS))
+
+
+def further_candidates(places: DataFrame, contents: DataFrame, parts: DataFrame,
                        similarity: float = SIMILARITY, nearest_only: bool = False) -> DataFrame:
-    """Pairs of a group's other texts that ``parts`` doesn't connect and that can be similar.
+    """Pairs of texts that agree on a sketch function, that ``parts`` doesn't connect and that can be similar.
 
     An edit moves at most two words and four word pairs between the cells of a bag,
     so texts whose bags differ by more than the allowed edits need no alignment.
     Texts that only have a passage in common differ in most of their word pairs.
-    Large groups are compared block by block, a pair only in the group of the first
-    function on which it agrees.  With ``nearest_only``, a text is paired
-    with the closest bag of its own block alone; blocks differ from group to group,
-    so a large family of copies is connected by a few pairs for each text.
+    Large places are compared block by block, texts of one home only there.  With
+    ``nearest_only``, a text is paired with the closest bag of its own block alone;
+    it is in several blocks, dealt anew each time, so a large family of copies is
+    connected by a few pairs for each text.
     """
-    group = ["hash", "step"]
-    members = (groups.select("doc_id", "n_words", *group)
-               .join(parts.withColumnsRenamed({"node": "doc_id", "component": "part"}), "doc_id", "left")
+    members = (places.join(parts.withColumnsRenamed({"node": "doc_id", "component": "part"}), "doc_id", "left")
                .withColumn("part", F.coalesce("part", "doc_id")))
-    divided = (members.groupBy(group).agg(F.count("*").alias("n"), F.min("part").alias("low"), F.max("part").alias("high"),
-                                             F.sum("n_words").alias("words"))
-               .where("low < high")
-               .select(*group, F.ceil(F.greatest(F.col("n") / BLOCK_TEXTS, F.col("words") / BLOCK_WORDS)).alias("blocks")))
-    open_members = members.join(divided, group).checkpoint()
-    contents = documents.select("doc_id", "text").join(
-        broadcast_if_small(open_members.select("doc_id").distinct()), "doc_id", "left_semi")
-    rows = (open_members.join(bags(contents).distinct(), "doc_id").join(texts.select("doc_id", "sketch"), "doc_id")
-            .withColumn("block", F.pmod(F.xxhash64("doc_id", "hash"), "blocks"))
+    divided = (members.groupBy("place").agg(F.min("part").alias("low"), F.max("part").alias("high"), _blocks().alias("blocks"))
+               .where("low < high").select("place", "blocks"))
+    deals = F.sequence(F.lit(0), F.when(F.col("blocks") > 1, DEALS - 1).otherwise(0)) if nearest_only else F.array(F.lit(0))
+    rows = (members.join(divided, "place").join(contents, "doc_id")
+            .withColumn("deal", F.explode(deals))
+            .withColumn("block", F.pmod(F.xxhash64("doc_id", "place", "deal"), "blocks") + F.col("deal") * F.col("blocks"))
             .withColumn("other", F.col("block") if nearest_only else F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-            .select(*group, F.least("block", "other").alias("p"), F.greatest("block", "other").alias("q"),
-                    "block", "doc_id", "part", "n_words", "bag", "sketch"))
+            .select("place", F.least("block", "other").alias("p"), F.greatest("block", "other").alias("q"),
+                    "block", "doc_id", "part", "n_words", "home", "bag", "sketch"))
 
     def compare(table: pa.Table) -> pa.Table:
-        group_hash, group_step = table["hash"][0].as_py(), table["step"][0].as_py()
-        p, q, block, ids, part, words = (table[c].to_numpy() for c in ("p", "q", "block", "doc_id", "part", "n_words"))
+        place = table["place"][0].as_py()
+        p, q, block, ids, part, words, home = (
+            table[c].to_numpy() for c in ("p", "q", "block", "doc_id", "part", "n_words", "home"))
         cells = np.frombuffer(b"".join(table["bag"].to_pylist()), np.uint8).reshape(len(ids), -1).astype(np.int16)
         of_words, of_pairs = cells[:, :WORD_CELLS], cells[:, WORD_CELLS:]
         sketch = table["sketch"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
-        function = np.argmax(sketch == group_hash, 1)
-        steps = np.floor(np.log(words) / -np.log(similarity)).astype(int)
         pairs = [np.zeros((0, 2), np.int64)]
         for i in np.flatnonzero(block == p):
             longest = np.maximum(words, words[i])
             # of a block with itself, each pair once
             at = np.flatnonzero(((ids > ids[i]) if p[i] == q[i] else (block == q)) & (part != part[i])
+                                & ((home != home[i]) | (home == place))
                                 & (np.minimum(words, words[i]) >= similarity * longest))
+            at = at[(sketch[at] == sketch[i]).any(1)]
             edits = ((1 - similarity) * longest + 1e-9).astype(np.int64)
             moved = np.abs(of_words[at] - of_words[i]).sum(1) + np.abs(words[at] - words[i])
             at, moved = at[moved <= 2 * edits[at]], moved[moved <= 2 * edits[at]]
             close = np.abs(of_pairs[at] - of_pairs[i]).sum(1) + np.abs(words[at] - words[i]) <= 4 * edits[at]
             at, moved = at[close], moved[close]
-            if not nearest_only:
-                here = ((np.argmax(sketch[at] == sketch[i], 1) == function[i])
-                        & (np.maximum(steps[at], steps[i]) == group_step))
-                at = at[here]
             if nearest_only and len(at):
                 at = at[[np.lexsort((ids[at], moved))[0]]]
             pairs.append(np.stack([np.full(len(at), i), at], 1))
         a, b = np.concatenate(pairs).astype(np.int64).T
         a, b = np.where(ids[a] < ids[b], a, b), np.where(ids[a] < ids[b], b, a)
         return pa.table({"a": ids[a], "b": ids[b], "part_a": part[a], "part_b": part[b],
-                         "hash": np.full(len(a), group_hash), "p": p[a], "q": q[a]})
+                         "place": np.full(len(a), place), "p": p[a], "q": q[a]})
 
-    return (rows.groupBy(*group, "p", "q")
-            .applyInArrow(compare, "a long, b long, part_a long, part_b long, hash long, p long, q long")
-            .groupBy("a", "b", "part_a", "part_b").agg(F.min(F.xxhash64("hash", "p", "q")).alias("piece")))
+    return (rows.groupBy("place", "p", "q")
+            .applyInArrow(compare, "a long, b long, part_a long, part_b long, place long, p long, q long")
+            .groupBy("a", "b", "part_a", "part_b").agg(F.min(F.xxhash64("place", "p", "q")).alias("piece")))
 
 
 def _common(x: np.ndarray, y: np.ndarray) -> int:
@@ -301,10 +327,15 @@ def duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY) -> D
     groups = sketch_groups(texts, similarity).checkpoint()
     links = similar(candidates(groups, similarity), documents, similarity).checkpoint()
     # texts can match each other though their group's first text matches only one of them, or none
+    parts = connected_components(links)
+    places = meeting_places(groups, parts).checkpoint()
+    met = documents.select("doc_id", "text").join(
+        broadcast_if_small(places.select("doc_id").distinct()), "doc_id", "left_semi")
+    contents = bags(met).distinct().join(texts.select("doc_id", "sketch"), "doc_id").checkpoint()
     for nearest_only in (True, False):
-        further = further_candidates(groups, texts, documents, connected_components(links), similarity, nearest_only)
+        further = further_candidates(places, contents, parts, similarity, nearest_only)
         links = links.unionByName(similar(further, documents, similarity)).checkpoint()
-    parts = connected_components(links)
+        parts = connected_components(links)
     members = keyed.join(texts.select("h1", "h2", "n_words", F.col("doc_id").alias("node")), ["h1", "h2", "n_words"])
     return (members.join(parts, "node", "left")
             .select("doc_id", F.coalesce("component", "node").alias("class_id"),

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from quantlake.llm import decontamination, languages, near_duplicates, toxicity
+from quantlake.llm import components, decontamination, languages, near_duplicates, toxicity
 from quantlake.llm.alignment import best_match, edit_distance
 from quantlake.llm.components import connected_components
 from quantlake.llm.text import text_slices, word_hashes
@@ -75,6 +75,14 @@ def test_components_equal_union_find(spark):
     assert got == {n: root(n) for n in linked}
 
 
+def test_components_join_across_tasks(spark, monkeypatch):
+    monkeypatch.setattr(components, "LINKS_AT_ONCE", 40)
+    edges = [(i, i + 2) for i in range(200)]
+    random.Random(4).shuffle(edges)
+    got = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
+    assert {r.node: r.component for r in got} == {i: i % 2 for i in range(202)}
+
+
 def test_near_duplicates_follow_edits_not_order(spark):
     base = prose(1)
     edited = [w if i % 20 else "changed" for i, w in enumerate(base)]
@@ -95,6 +103,23 @@ def test_versions_meet_though_the_first_is_too_short(spark, monkeypatch, block):
     assert {r.doc_id: r.class_id for r in found} == {i: i - i % 3 for i in range(180)}
 
 
+def test_texts_of_many_common_groups_meet_in_few_places(spark):
+    draw = random.Random(5)
+    groups = {g: [t for t in range(60) if draw.random() < 0.9] for g in range(40)}
+    groups |= {g: draw.sample(range(80), 3) for g in range(40, 60)}
+    rows = [(t, 100, g, 1) for g, texts in groups.items() for t in texts]
+    places = near_duplicates.meeting_places(spark.createDataFrame(rows, "doc_id long, n_words long, hash long, step int"),
+                                            spark.createDataFrame([], "node long, component long")).collect()
+    assert len(places) < len(rows) / 2
+    home = {r.doc_id: r.home for r in places}
+    met = {}
+    for r in places:
+        met.setdefault(r.place, set()).add(r.doc_id)
+    # texts of one home are compared only there
+    pairs = {(a, b) for place, texts in met.items() for a in texts for b in texts if home[a] != home[b] or home[a] == place}
+    assert all((a, b) in pairs for texts in groups.values() for a in texts for b in texts if a != b)
+
+
 def test_one_document_of_each_class_stays(spark):
     texts = table(spark, [" ".join(prose(1))] * 3 + [" ".join(prose(2)), None])
     kept = near_duplicates.keep_first_copies(texts)
