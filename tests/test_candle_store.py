@@ -75,6 +75,45 @@ def test_late_candles_rewrite_no_stored_file(spark, tmp_path):
     check()
 
 
+def damage(folder):
+    """Overwrite the files of a folder with text made up for the test, so that opening one fails."""
+    for f in Path(folder).glob("*.parquet"):
+        f.write_bytes(b"made up for the test, not a Parquet file")
+
+
+def test_bars_of_a_batch_open_only_files_of_its_dates(spark, tmp_path):
+    store, bars = str(tmp_path / "store"), str(tmp_path / "bars")
+    at = lambda d, n: datetime(2024, 10, d, 14, n)
+    SC.append_candles(candles(spark, [(i, 1, at(d, 1), 1.0, day(2024)) for i in (1, 2) for d in (1, 2)]), store)
+    damage(f"{store}/frequency_type=1/candle_period=2024-10-01")
+    # a repeated candle counts once; one without time or instrument gets no bar
+    late = [(1, 1, at(2, 5), 7.0, day(2024, 2)), (1, 1, at(2, 5), 7.0, day(2024, 2)), (1, 1, None, 9.0, day(2024, 2)),
+            (None, 1, at(2, 6), 9.0, day(2024, 2))]
+    incoming = SC.append_candles(candles(spark, late), store)
+    SC.refresh_touched_bars(spark, incoming, store, bars)
+    got = SC.read_bars(spark, bars).select("instrument_id", "bucket_start", "open", "close", "source_candle_count")
+    assert list(map(tuple, got.collect())) == [(1, at(2, 0), 1.0, 7.0, 2)]
+
+
+def test_merging_opens_only_partitions_with_many_files(spark, tmp_path):
+    path = str(tmp_path / "store")
+    for n in (1, 2, 3):
+        SC.append_candles(candles(spark, [(1, 2, day(2023), float(n), day(2024, n))]), path)
+    SC.append_candles(candles(spark, [(1, 2, day(2022), 5.0, day(2024))]), path)
+    damage(f"{path}/frequency_type=2/candle_period=2022-01-01")
+    merge = lambda most: SC.merge_files(SC.read_store(spark, path), path, SC.CANDLE_PARTITIONS, SC.CANDLE_KEY, "fetched_at",
+                                        SC.CANDLE_SORT, most)
+    assert merge(3) == 0 and merge(2) == 1
+    assert closes(SC.read_store(spark, path).where("candle_period = '2023-01-01'")) == [(1, 2, day(2023), 3.0)]
+
+
+def test_a_stream_without_candles_leaves_an_empty_store(spark, tmp_path):
+    landing, store, progress = (str(tmp_path / n) for n in ("landing", "store", "progress"))
+    candles(spark, []).write.parquet(landing)
+    SC.run_candle_upsert(spark, landing, store, progress)
+    assert SC.read_candle_store(spark, store).count() == 0
+
+
 def test_an_unknown_code_leaves_no_table(spark, tmp_path):
     dictionary = W.frequency_type_dictionary(spark)
     legacy = spark.createDataFrame([("minute", 5, "{}"), ("daily", 1, "{}")], "frequency_type string, frequency int, raw string")
