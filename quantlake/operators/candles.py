dedupe_candles: pick first landings and order them in one shuffle

Symptom: Removing repeated candles shuffled the whole feed twice, and the first shuffle was read twice.
Evidence: The pick grouped rows by a hash of the candle key, with the landing time stored again beside each of eight values. The result was then shuffled again to sort it by the same key, and Spark read the first shuffle once more to find the ranges.
Fix: Rows go straight to ranges of the candle key and are sorted there; the first landing is picked from the sorted rows, which are then already in order.
Effect: at 1 GB of input CPU 445 -> 368 s, shuffle 3.53 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 1.58 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 604 -> 268 MB; at 6 GB of input CPU 1814 -> 1383 s, shuffle 21.14 -> 9.25 GB, spill 0.00 -> 0.00 GB, read 4.73 -> 9.47 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 705 -> 168 MB; with hot keys, at 1 GB of input CPU 429 -> 409 s, shuffle 3.52 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 1.57 GB, longest task 12 -> 17 s, peak JVM execution memory of a task 604 -> 268 MB.

@@ -3,7 +3,8 @@
 The feed lands the same candle several times.  All "pick one version per
 key" operators are hash aggregates with ``max_by``/``min_by`` on primitive
 columns, so Spark combines repeats map-side before the one shuffle on the
-candle key; a hot instrument spreads over its many candle times.
+candle key; a hot instrument spreads over its many candle times.  Only
+an ordered result of ``first_landing`` is picked from sorted rows instead.
 """
 
 from __future__ import annotations
@@ -31,9 +32,20 @@ def current_candles(candles: DataFrame, keys: list[str] | None = None) -> DataFr
     return _pick_version(candles, keys or CANDLE_KEY, "fetched_at", latest=True)
 
 
-def first_landing(candles: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Per candle key, the version with the earliest ``fetched_at``."""
-    return _pick_version(candles, keys or CANDLE_KEY, "fetched_at", latest=False)
+def first_landing(candles: DataFrame, keys: list[str] | None = None, ordered: bool = False) -> DataFrame:
+    """Per candle key, the version with the earliest ``fetched_at``.
+
+    An ``ordered`` result is sorted by ``keys``.  The rows are then shuffled only once, by
+    ranges of the keys, and each range is sorted before the pick.  The pick takes whole rows,
+    because Spark streams such an aggregate over the sorted rows and holds no table of keys.
+    """
+    keys = keys or CANDLE_KEY
+    if not ordered:
+        return _pick_version(candles, keys, "fetched_at", latest=False)
+    values = [c for c in candles.columns if c not in keys and c != "fetched_at"]
+    first = (candles.repartitionByRange(*keys).groupBy(*keys)
+             .agg(F.min("fetched_at").alias("fetched_at"), F.min_by(F.struct(*values), "fetched_at").alias("_first")))
+    return first.select(*[F.col(f"_first.{c}").alias(c) if c in values else c for c in candles.columns]).orderBy(*keys)
 
 
 def first_in_load(rows: DataFrame, keys: list[str] | None = None,

@@ -160,8 +160,8 @@ FROM price_history WHERE frequency_type = 1 AND frequency = 1 GROUP BY instrumen
 
 def dedupe_candles(spark: SparkSession, root: str) -> DataFrame:
     """First landing of every candle, ordered by candle time then key."""
-    return (C.first_landing(_t(spark, root, "price_history"))
-            .orderBy("candle_time", "instrument_id", "frequency_type", "frequency"))
+    return C.first_landing(_t(spark, root, "price_history"),
+                           ["candle_time", "instrument_id", "frequency_type", "frequency"], ordered=True)
 
 
 DEDUPE_CANDLES_SQL = """

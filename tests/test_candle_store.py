@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from quantlake.operators import tables as W
 from quantlake.operators.bars import ohlcv_bars
+from quantlake.operators.candles import first_landing
 from quantlake.plans.tables import migrate_table
 from quantlake.schemas import PRICE_HISTORY
 from quantlake.streaming import candles as SC
@@ -114,6 +115,18 @@ def test_a_stream_without_candles_leaves_an_empty_store(spark, tmp_path):
     assert SC.read_candle_store(spark, store).count() == 0
 
 
+def test_first_landings_in_order_are_those_of_the_plain_pick(spark):
+    a, b = day(2024, 1), day(2024, 2)
+    rows = [(2, 1, a, 5.0, b), (2, 1, a, None, a), (2, 1, a, None, a), (1, 1, b, 1.0, a), (1, 1, a, 2.0, None),
+            (1, 1, a, 3.0, b), (3, 1, a, 4.0, None), (None, 1, a, 6.0, a), (None, 1, a, 7.0, b), (1, 1, None, 8.0, a)]
+    feed = candles(spark, rows)
+    keys = ["candle_time", "instrument_id", "frequency_type", "frequency"]
+    got = first_landing(feed, keys, ordered=True)
+    assert got.columns == feed.columns and got.collect() == first_landing(feed).orderBy(*keys).collect()
+    assert [(r.instrument_id, r.close) for r in got.collect()] == [(1, 8.0), (None, 6.0), (1, 3.0), (2, None), (3, None), (1, 1.0)]
+    assert first_landing(feed.limit(0), keys, ordered=True).count() == 0
+
+
 def test_an_unknown_code_leaves_no_table(spark, tmp_path):
     dictionary = W.frequency_type_dictionary(spark)
     legacy = spark.createDataFrame([("minute", 5, "{}"), ("daily", 1, "{}")], "frequency_type string, frequency int, raw string")

@@ -53,3 +53,8 @@ def test_rollup_is_one_shuffle_with_pushed_filters(spark, root, job):
 def test_refresh_source_rows_prune_the_scan_by_time(spark, root):
     plan = formatted_plan(bars.refresh_source_rows(spark, root))
     assert "GreaterThanOrEqual(candle_time," in plan and "LessThan(candle_time," in plan
+
+
+def test_first_landings_in_order_take_one_shuffle_and_one_sort(spark, root):
+    plan = executed_plan(views.dedupe_candles(spark, root))
+    assert plan.count("Exchange") == 1 and plan.count("Sort [") == 1 and "HashAggregate" not in plan
