@@ -115,6 +115,15 @@ def test_a_stream_without_candles_leaves_an_empty_store(spark, tmp_path):
     assert SC.read_candle_store(spark, store).count() == 0
 
 
+def test_a_stream_without_bars_stores_each_batch_once(spark, tmp_path):
+    landing, store, progress = (str(tmp_path / n) for n in ("landing", "store", "progress"))
+    candles(spark, [(1, 1, day(2024), 1.0, day(2024))]).write.parquet(landing)
+    kept = lambda: set(Path(spark.sparkContext.getCheckpointDir().removeprefix("file:")).glob("rdd-*"))
+    before = kept()
+    SC.run_candle_upsert(spark, landing, store, progress)
+    assert kept() <= before and SC.read_candle_store(spark, store).count() == 1
+
+
 def test_first_landings_in_order_are_those_of_the_plain_pick(spark):
     a, b = day(2024, 1), day(2024, 2)
     rows = [(2, 1, a, 5.0, b), (2, 1, a, None, a), (2, 1, a, None, a), (1, 1, b, 1.0, a), (1, 1, a, 2.0, None),
